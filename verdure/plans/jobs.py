@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdure.plans import core, marts
+from verdure.plans import analytics, core, derive, marts, weather
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
+from verdure.sources import store
 from verdure.sources.tables import read_table, write_table
 
 
@@ -136,3 +137,166 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-session summary for known users."""
     s = Staged(spark, folder)
     return marts.session_summary(s.events, s.users)
+
+
+# Reports ---------------------------------------------------------------------
+
+def session_action_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Cart and checkout actions numbered within their session."""
+    return analytics.session_action_sequence(Staged(spark, folder).events)
+
+
+def session_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and cart adds per session and user."""
+    return analytics.session_user_activity(Staged(spark, folder).events)
+
+
+def user_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers ranked by spend."""
+    return analytics.user_spend_ranking(Staged(spark, folder).order_totals)
+
+
+def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily session funnel."""
+    return analytics.conversion_funnel_daily(Staged(spark, folder).events)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions with cart adds and no checkout."""
+    return analytics.abandoned_carts(Staged(spark, folder).events)
+
+
+def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly customer cohorts and their repeat activity."""
+    return analytics.cohort_retention_monthly(Staged(spark, folder).orders)
+
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times and lateness per service and month."""
+    s = Staged(spark, folder)
+    return analytics.delivery_performance(s.orders, s.service_lookup)
+
+
+def promo_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and discounts per promotion."""
+    s = Staged(spark, folder)
+    return analytics.promo_effectiveness(s.orders, s.promos)
+
+
+def sales_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per state and month."""
+    s = Staged(spark, folder)
+    return analytics.sales_by_state_month(s.orders, s.items, s.addresses)
+
+
+def order_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each order first reached each status."""
+    return analytics.order_status_timeline(Staged(spark, folder).raw("shop_orders"))
+
+
+def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-landing click events per load day."""
+    return analytics.late_events_report(Staged(spark, folder).events)
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned share of delivered units per product."""
+    s = Staged(spark, folder)
+    return analytics.returns_by_product(s.orders, s.status_lookup, s.items)
+
+
+def budget_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions of each budget sheet row."""
+    return analytics.budget_revision_report(Staged(spark, folder).raw("budget"))
+
+
+def budget_grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-months planned on several sheet rows."""
+    return analytics.budget_grain_check(Staged(spark, folder).budget)
+
+
+def order_cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose goods cost differs from their priced lines."""
+    s = Staged(spark, folder)
+    return analytics.order_cost_reconciliation(s.orders, s.items, s.products)
+
+
+def duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses shared by several accounts."""
+    return analytics.duplicate_contacts(Staged(spark, folder).users)
+
+
+def product_daily_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, viewing sessions and cart adds per product and day."""
+    return analytics.product_daily_views(Staged(spark, folder).events)
+
+
+def shipping_cost_by_service_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping cost per unit by service and state."""
+    s = Staged(spark, folder)
+    return analytics.shipping_cost_by_service_state(s.shipping, s.service_lookup)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per day."""
+    return analytics.approx_daily_active_users(Staged(spark, folder).events)
+
+
+def approx_distinct_sessions_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct viewing sessions per product."""
+    return analytics.approx_distinct_sessions_per_product(Staged(spark, folder).events)
+
+
+def approx_order_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order-total percentiles per month."""
+    return analytics.approx_order_total_quantiles(Staged(spark, folder).orders)
+
+
+def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most viewed products."""
+    return analytics.top_viewed_products(Staged(spark, folder).events, 20)
+
+
+# Weather and derived tables --------------------------------------------------
+
+def weather_month_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-month request windows per city."""
+    return weather.month_windows(Staged(spark, folder).raw("weather_responses"))
+
+
+def flatten_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """City-days of valid weather responses; invalid payloads are stored in a quarantine table."""
+    responses = Staged(spark, folder).raw("weather_responses")
+    run = new_run_folder(spark, "flatten_weather")
+    write_table(weather.quarantined_responses(responses), f"{run}/quarantine")
+    return weather.flatten_weather(responses)
+
+
+def weather_daily_table(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Append new city-days to the stored weather table at ``location`` and return the table."""
+    responses = Staged(spark, folder).raw("weather_responses")
+    where = location or f"{new_run_folder(spark, 'weather_daily')}"
+    return refresh_weather_table(spark, responses, where)
+
+
+def refresh_weather_table(spark: SparkSession, responses: DataFrame, location: str) -> DataFrame:
+    """Quarantine invalid payloads, then append city-days not yet stored; a rerun adds nothing."""
+    write_table(weather.quarantined_responses(responses), f"{location}/quarantine")
+    table = f"{location}/weather_daily"
+    current = weather.weather_daily(responses)
+    if store.exists(spark, table):
+        current = weather.new_city_days(current, spark.read.parquet(table))
+    current.write.mode("append").parquet(table)
+    return spark.read.parquet(table)
+
+
+def sales_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily state sales next to the day's weather."""
+    s = Staged(spark, folder)
+    daily = weather.weather_daily(s.raw("weather_responses"))
+    return weather.sales_with_weather(s.orders, s.addresses, daily)
+
+
+def order_items_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines counted from cart events of sessions with a checkout."""
+    return derive.order_items_from_events(Staged(spark, folder).events)

@@ -300,3 +300,60 @@ def sales_with_weather(spark: SparkSession, folder: str) -> DataFrame:
 def order_items_from_events(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines counted from cart events of sessions with a checkout."""
     return derive.order_items_from_events(Staged(spark, folder).events)
+
+
+# Data checks -----------------------------------------------------------------
+
+def _check(spark: SparkSession, folder: str, check_type: str) -> DataFrame:
+    from verdure.plans import checks
+
+    return checks.run_check(checks.checked_tables(Staged(spark, folder)), check_type)
+
+
+def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Required columns that are NULL."""
+    return _check(spark, folder, "not_null")
+
+
+def unique_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values repeated in columns meant to be unique."""
+    return _check(spark, folder, "unique")
+
+
+def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside their accepted lists."""
+    return _check(spark, folder, "accepted_values")
+
+
+def relationships_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign keys without a parent row."""
+    return _check(spark, folder, "relationships")
+
+
+def no_negatives_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative counts and money."""
+    return _check(spark, folder, "no_negatives")
+
+
+def utc_times_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Timestamps that are not UTC."""
+    return _check(spark, folder, "utc_times")
+
+
+def budget_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age grade of the newest budget load, as of now."""
+    from verdure.plans import checks
+
+    return checks.budget_freshness(Staged(spark, folder).raw("budget"))
+
+
+def check_report(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
+    """Run all declared checks, store the report, and return it (optionally failing the run)."""
+    from verdure.plans import checks
+
+    s = Staged(spark, folder)
+    report = checks.full_report(spark, checks.checked_tables(s), s.raw("budget"))
+    stored = _stored(spark, report, "check_report")
+    if fail_on_error:
+        checks.assert_passing(stored)
+    return stored

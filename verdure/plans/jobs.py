@@ -357,3 +357,27 @@ def check_report(spark: SparkSession, folder: str, fail_on_error: bool = False)
     if fail_on_error:
         checks.assert_passing(stored)
     return stored
+
+
+# History ---------------------------------------------------------------------
+
+def _history(spark: SparkSession, folder: str, raw: str, key: str, check: str, location: str | None) -> DataFrame:
+    from verdure.plans import refresh
+
+    table = store.VersionedTable(spark, location or f"{new_run_folder(spark, raw + '_history')}/history")
+    return refresh.snapshot_run(table, Staged(spark, folder).raw(raw), key, check)
+
+
+def users_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Type-2 history of users by business update time, merged into the stored history at ``location``."""
+    return _history(spark, folder, "users", "user_id", "updated_at", location)
+
+
+def addresses_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Type-2 history of addresses by load time."""
+    return _history(spark, folder, "addresses", "address_id", "_fivetran_synced", location)
+
+
+def budget_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Type-2 history of budget sheet rows by load time."""
+    return _history(spark, folder, "budget", "_row", "_fivetran_synced", location)

@@ -64,15 +64,22 @@ class VersionedTable:
         v = self.version()
         return None if v is None else self.spark.read.parquet(self.location(v))
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version, record it, and return the stored rows."""
+    def mark(self) -> dt.datetime | None:
+        """The load mark recorded with the current version (how far its inputs were read)."""
+        if not exists(self.spark, self._log):
+            return None
+        row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("mark").first()
+        return None if row is None else row["mark"]
+
+    def commit(self, df: DataFrame, mark: dt.datetime | None = None, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version, record it (with an optional load mark), return the stored rows."""
         v = (self.version() or 0) + 1
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.location(v))
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(v, stamp)], "version int, committed_at timestamp_ntz").coalesce(1).write.mode(
-            "append"
-        ).parquet(self._log)
+        self.spark.createDataFrame(
+            [(v, stamp, mark)], "version int, committed_at timestamp_ntz, mark timestamp_ntz"
+        ).coalesce(1).write.mode("append").parquet(self._log)
         return self.spark.read.parquet(self.location(v))

@@ -41,7 +41,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """
     require_same_columns(target, batch)
     keys = list(keys)
-    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
@@ -53,7 +53,8 @@ def replace_groups(target: DataFrame, fresh: DataFrame, touched: DataFrame, keys
     """
     require_same_columns(target, fresh)
     keys = list(keys)
-    return target.join(touched.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
+    kept = target.join(touched.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(fresh.select(*target.columns))
 
 
 def new_rows(current: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:

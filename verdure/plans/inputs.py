@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,23 @@ from verdure.sources.tables import read_raw
 
 
 class Staged:
-    """The staged tables of one raw folder, each built once per instance.
+    """The staged tables of one raw source (a folder or a mapping of raw tables), each built once.
 
     Attributes are lazy DataFrames; using one in several models lets Spark
     reuse the shared exchange within a query.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame], as_of=None):
         tune(spark)
         self.spark = spark
-        self.folder = folder
+        self.source = source
         self.as_of = as_of
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, name)
+        """A raw table: scanned from the folder, or taken from the given mapping."""
+        if isinstance(self.source, str):
+            return read_raw(self.spark, self.source, name)
+        return self.source[name]
 
     @cached_property
     def addresses(self) -> DataFrame:

@@ -381,3 +381,24 @@ def addresses_history(spark: SparkSession, folder: str, location: str | None = N
 def budget_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Type-2 history of budget sheet rows by load time."""
     return _history(spark, folder, "budget", "_row", "_fivetran_synced", location)
+
+
+# Whole warehouse -------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Full rebuild of every staged table, lookup, calendar, dimension, fact and mart; returns the manifest."""
+    from verdure.plans import warehouse as wh
+
+    return wh.build(spark, folder, root or new_run_folder(spark, "warehouse"))
+
+
+# CSV -------------------------------------------------------------------------
+
+def export_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Export every landed order row to headered CSV and return the rows read back with the raw schema."""
+    from verdure.sources import csv
+    from verdure.sources.schemas import raw_schema
+
+    out = path or f"{new_run_folder(spark, 'export_csv')}/shop_orders"
+    csv.export_csv(Staged(spark, folder).raw("shop_orders"), out)
+    return csv.read_csv(spark, out, raw_schema("shop_orders"), csv.TIMESTAMP_FORMAT)

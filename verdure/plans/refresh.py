@@ -96,7 +96,15 @@ def refresh_shipping(table: VersionedTable, orders: DataFrame, items: DataFrame,
     if target is None:
         return table.commit(core.shipping_dimension(orders, items, addresses))
     mark = target.agg(F.max("order_data_load_utc")).first()[0]
-    touched = touched_orders(orders, items, mark)
+    # Orders missing from the dimension whose address has only now arrived
+    # become complete; an address change of an order already present does not
+    # touch it.
+    completed = (
+        orders.join(target.select("order_id"), "order_id", "left_anti")
+        .join(addresses.where(F.col("date_load_utc") > F.lit(mark).cast("timestamp_ntz")).select("address_id"), "address_id", "left_semi")
+        .select("order_id")
+    )
+    touched = touched_orders(orders, items, mark).unionByName(completed).distinct()
     if touched.isEmpty():
         return target
     o = orders.join(touched, "order_id", "left_semi")
@@ -135,9 +143,12 @@ def refresh_purchases(
     m = F.lit(mark).cast("timestamp_ntz")
     sessions = core.session_orders(events)
     late_sessions = events.where(F.col("date_load_utc") > m).select("session_id").distinct()
+    # A shipping row changed after the mark: its order loaded later, or the
+    # row is new (an order completed by a late address or line).
+    new_shipping = shipping.select("order_id").join(target.select("order_id"), "order_id", "left_anti")
     direct = touched_orders(orders, items, mark).unionByName(
         shipping.where(F.col("order_data_load_utc") > m).select("order_id")
-    )
+    ).unionByName(new_shipping)
     touched = sessions.join(late_sessions, "session_id", "left_semi").select("order_id").unionByName(direct).distinct()
     if touched.isEmpty():
         return target

@@ -402,3 +402,28 @@ def export_csv(spark: SparkSession, folder: str, path: str | None = None) -> Dat
     out = path or f"{new_run_folder(spark, 'export_csv')}/shop_orders"
     csv.export_csv(Staged(spark, folder).raw("shop_orders"), out)
     return csv.read_csv(spark, out, raw_schema("shop_orders"), csv.TIMESTAMP_FORMAT)
+
+
+# Learning --------------------------------------------------------------------
+
+def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual delivery days for orders placed from mid-2023."""
+    from verdure.plans import learning
+
+    s = Staged(spark, folder)
+    return learning.delivery_days_model(learning.delivery_features(s.orders, s.items, s.addresses, s.service_lookup))
+
+
+def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkout probability of sessions starting from mid-2023."""
+    from verdure.plans import learning
+
+    return learning.session_conversion_model(learning.session_features(Staged(spark, folder).events))
+
+
+def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly unit forecasts for 2023 per product sold in 2022, with the actual units."""
+    from verdure.plans import learning
+
+    s = Staged(spark, folder)
+    return learning.monthly_units_forecast(learning.monthly_units(s.items, s.orders))

@@ -4,27 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "_fivetran_synced") -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+    """One row per key: the row with the greatest ``order_col`` (exact copies count once; ties: any one).
 
-    Exact copies count once. When different rows tie on ``order_col`` the
-    greatest row (comparing the remaining columns in order) is kept, so the
-    choice is deterministic. Written as a grouped ``max`` over a struct whose
-    first field is ``order_col``: Spark pre-aggregates on the map side, so a key
-    with many versions (or a hot key) is reduced before the shuffle, and no
-    window sort over whole partitions is needed.
+    Written as ``row_number() = 1`` over the key. Spark plans this with a
+    partial group limit before the shuffle (each task keeps only its latest
+    row per key, so a key with many versions, or a hot key, is reduced
+    map-side), and columns not used downstream are pruned from the scan.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in rest])
-    latest = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *rest]]).select(*df.columns)
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key when rows that share a key are copies of each other."""
-    return df.dropDuplicates(list(keys))
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    return df.withColumn("_version_rank", F.row_number().over(w)).where(F.col("_version_rank") == 1).drop("_version_rank")

@@ -427,3 +427,10 @@ def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     s = Staged(spark, folder)
     return learning.monthly_units_forecast(learning.monthly_units(s.items, s.orders))
+
+
+def history_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replay the change logs load period by load period; row counts after each period."""
+    from verdure.plans import warehouse as wh
+
+    return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse", step_months=12)

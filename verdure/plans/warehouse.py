@@ -48,12 +48,18 @@ MARTS = (
 class Warehouse:
     """The stored tables under one root folder."""
 
+    _open: dict[tuple[int, str], VersionedTable] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+        """The versioned table ``name`` (one handle per table and session, so its state is read once)."""
+        key = (id(self.spark), f"{self.root}/{name}")
+        if key not in Warehouse._open:
+            Warehouse._open[key] = VersionedTable(self.spark, f"{self.root}/{name}")
+        return Warehouse._open[key]
 
     def read(self, name: str) -> DataFrame:
         df = self.table(name).current()
@@ -150,7 +156,9 @@ def build_histories(spark: SparkSession, raw: str | Mapping[str, DataFrame], roo
         refresh.snapshot_run(w.table(name), s.raw(raw_name), key, check, through)
 
 
-def daily_refresh(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as_of=None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as_of=None, run_checks: bool = True
+) -> DataFrame:
     """The scheduled cycle over a built warehouse; returns the manifest.
 
     Incremental loads past each staged table's mark, the append-only order-line
@@ -177,7 +185,8 @@ def daily_refresh(spark: SparkSession, raw: str | Mapping[str, DataFrame], root:
     for name, (raw_name, key, check) in HISTORIES.items():
         refresh.snapshot_run(w.table(name), s.raw(raw_name), key, check)
     _marts(w)
-    _stored_checks(spark, w, s.raw("budget"), s, as_of)
+    if run_checks:
+        _stored_checks(spark, w, s.raw("budget"), s, as_of)
     return w.manifest((*BUILT, *HISTORIES))
 
 
@@ -186,3 +195,49 @@ def order_lines(raw_items: DataFrame) -> DataFrame:
     return raw_items.select(
         "order_id", "product_id", "quantity", F.col("_fivetran_synced").cast("timestamp_ntz").alias("date_load_utc")
     )
+
+
+def replay(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, step_months: int = 3) -> DataFrame:
+    """Rebuild the warehouse and its histories by replaying the loads in order.
+
+    Loads are replayed period by period (``step_months`` calendar months, cut
+    at UTC midnight): the first period is a full build, each later one a
+    :func:`daily_refresh` over the rows landed so far. Snapshots run per UTC
+    day inside each period and incremental loads merge by key, so the end
+    state is the same for any step; a larger step only means fewer runs.
+    Returns ``loaded_through, table_name, row_count`` after every period, as
+    stored while replaying.
+    """
+    s = Staged(spark, raw)
+    frames = {name: s.raw(name) for name in RAW_DDL}
+    loads = frames["web_events"].select("_fivetran_synced")
+    for name in ("addresses", "users", "shop_orders", "order_items", "budget"):
+        loads = loads.unionByName(frames[name].select("_fivetran_synced"))
+    lo, hi = loads.agg(F.min(F.unix_micros("_fivetran_synced")), F.max(F.unix_micros("_fivetran_synced"))).first()
+    if lo is None:
+        raise ValueError("no landed rows to replay")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first, last = epoch + dt.timedelta(microseconds=lo), epoch + dt.timedelta(microseconds=hi)
+    bounds = []
+    cut = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
+    while cut <= last:
+        month = cut.month - 1 + step_months
+        cut = cut.replace(year=cut.year + month // 12, month=month % 12 + 1)
+        bounds.append(cut)
+    log = f"{root}/_replay_log"
+    for i, bound in enumerate(bounds):
+        upto = {
+            name: df if name in ("products", "promos", "weather_responses") else df.where(F.col("_fivetran_synced") < F.lit(bound))
+            for name, df in frames.items()
+        }
+        if i == 0:
+            build(spark, upto, root, run_checks=False)
+            build_histories(spark, upto, root)
+            manifest = Warehouse(spark, root).manifest((*BUILT, *HISTORIES))
+        else:
+            manifest = daily_refresh(spark, upto, root, run_checks=i == len(bounds) - 1)
+        through = (bound - dt.timedelta(microseconds=1)).replace(tzinfo=None)
+        manifest.withColumn("loaded_through", F.lit(through)).select("loaded_through", "table_name", "row_count").write.mode(
+            "append"
+        ).parquet(log)
+    return spark.read.parquet(log)

@@ -44,6 +44,22 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # (version, mark) as last read or committed by this process; the
+        # commit log is read once, then kept up to date by commit().
+        self._state: tuple[int | None, dt.datetime | None] | None = None
+
+    def _load_state(self) -> tuple[int | None, dt.datetime | None]:
+        if self._state is None:
+            if not exists(self.spark, self._log):
+                self._state = (None, None)
+            else:
+                row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("version", "mark").first()
+                self._state = (None, None) if row is None else (int(row["version"]), row["mark"])
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget the cached state (another process may have committed)."""
+        self._state = None
 
     @property
     def _log(self) -> str:
@@ -51,10 +67,7 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The current committed version, or None for a table never written."""
-        if not exists(self.spark, self._log):
-            return None
-        row = self.spark.read.parquet(self._log).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return self._load_state()[0]
 
     def location(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
@@ -66,10 +79,7 @@ class VersionedTable:
 
     def mark(self) -> dt.datetime | None:
         """The load mark recorded with the current version (how far its inputs were read)."""
-        if not exists(self.spark, self._log):
-            return None
-        row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("mark").first()
-        return None if row is None else row["mark"]
+        return self._load_state()[1]
 
     def commit(self, df: DataFrame, mark: dt.datetime | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version, record it (with an optional load mark), return the stored rows."""
@@ -82,4 +92,5 @@ class VersionedTable:
         self.spark.createDataFrame(
             [(v, stamp, mark)], "version int, committed_at timestamp_ntz, mark timestamp_ntz"
         ).coalesce(1).write.mode("append").parquet(self._log)
+        self._state = (v, mark)
         return self.spark.read.parquet(self.location(v))

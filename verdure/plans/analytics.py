@@ -308,3 +308,46 @@ def top_viewed_products(events: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("views_est"))
     )
     return views.orderBy(F.desc("views_est"), "product_id").limit(k)
+
+
+def inventory_cover(products: DataFrame, orders: DataFrame, items: DataFrame, months: int = 3) -> DataFrame:
+    """Per product: stock on hand against recent demand.
+
+    Recent demand is the units of orders created in the last ``months``
+    calendar months of the order history (ending with the latest order's
+    month). ``months_of_cover`` = inventory / average monthly units, rounded
+    half up to 2 places; NULL without recent demand or inventory.
+    """
+    last = orders.agg(F.max(month_start("created_at_utc"))).scalar()
+    recent = orders.where(month_start("created_at_utc") > F.add_months(last, -months)).select("order_id")
+    units = items.join(recent, "order_id", "left_semi").groupBy("product_id").agg(F.sum("quantity").alias("recent_units"))
+    j = products.select("product_id", "name", "inventory").join(units, "product_id", "left")
+    recent_units = F.coalesce(F.col("recent_units"), F.lit(0)).cast("bigint")
+    avg = rounded_ratio(recent_units, F.lit(months))
+    return j.select(
+        "product_id",
+        "name",
+        "inventory",
+        recent_units.alias("recent_units"),
+        avg.alias("avg_monthly_units"),
+        F.when(recent_units > 0, rounded_ratio(F.col("inventory") * F.lit(months), recent_units)).alias("months_of_cover"),
+    )
+
+
+def customer_lifetime(orders: DataFrame) -> DataFrame:
+    """Per customer with orders: first and last order, orders, revenue and mean days between orders."""
+    per = orders.groupBy("user_id").agg(
+        F.min("created_at_utc").alias("first_order_at_utc"),
+        F.max("created_at_utc").alias("last_order_at_utc"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_order_cost_usd").cast("decimal(18,2)").alias("revenue_usd"),
+    )
+    span = (epoch_micros("last_order_at_utc") - epoch_micros("first_order_at_utc")) / F.lit(86_400_000_000)
+    return per.select(
+        "user_id",
+        "first_order_at_utc",
+        "last_order_at_utc",
+        "orders",
+        "revenue_usd",
+        F.when(F.col("orders") > 1, span / (F.col("orders") - 1)).alias("avg_days_between_orders"),
+    )

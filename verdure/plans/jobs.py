@@ -434,3 +434,14 @@ def history_replay(spark: SparkSession, folder: str, root: str | None = None) ->
     from verdure.plans import warehouse as wh
 
     return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse", step_months=12)
+
+
+def inventory_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of stock on hand at the last three months' demand, per product."""
+    s = Staged(spark, folder)
+    return analytics.inventory_cover(s.products, s.orders, s.items)
+
+
+def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order, revenue and ordering cadence per customer."""
+    return analytics.customer_lifetime(Staged(spark, folder).orders)

@@ -75,20 +75,37 @@ def cart_events(events: DataFrame) -> DataFrame:
     ).select("event_id", "session_id", "user_id", "product_id")
 
 
+def cart_candidates(raw_events: DataFrame) -> DataFrame:
+    """Raw click rows that can be cart events of the fact (filtered before staging).
+
+    Rows sharing an event id are copies, so filtering before removing copies
+    gives the same events as filtering after, while only these rows are
+    shuffled; the filter is pushed into the Parquet scan.
+    """
+    no_order = F.col("order_id").isNull() | (F.col("order_id") == "")
+    return raw_events.where(F.col("event_type").isin(*CART_TYPES) & (F.col("product_id") != "") & no_order)
+
+
 def session_orders(events: DataFrame) -> DataFrame:
     """Distinct ``(session_id, order_id)`` over events that carry an order id."""
     return events.where(F.col("order_id").isNotNull()).select("session_id", "order_id").distinct()
 
 
-def purchase_fact(events: DataFrame, orders: DataFrame, products: DataFrame, shipping: DataFrame) -> DataFrame:
+def purchase_fact(
+    events: DataFrame, orders: DataFrame, products: DataFrame, shipping: DataFrame, sessions: DataFrame | None = None
+) -> DataFrame:
     """Each cart event paired with every order checked out in its session.
 
     A session with two orders credits each cart event to both; there is no
     quantity and the price is the product's current price. The session
     self-join is written against the distinct orders of each session, so its
     size is cart events x orders per session, never events x events.
+    ``sessions`` (distinct ``session_id, order_id``) defaults to
+    :func:`session_orders` of ``events``; passing it lets ``events`` hold only
+    the cart candidates.
     """
-    pairs = cart_events(events).join(session_orders(events), "session_id")
+    so = session_orders(events) if sessions is None else sessions
+    pairs = cart_events(events).join(so, "session_id")
     o = orders.select(
         "order_id",
         "created_at_utc",

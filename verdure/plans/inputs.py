@@ -77,7 +77,13 @@ class Staged:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return core.purchase_fact(self.events, self.orders, self.products, self.shipping)
+        # Event copies are identical, so the fact de-duplicates only the cart
+        # candidates and takes session orders as a distinct over raw rows:
+        # the full click stream is never shuffled by event id for it.
+        raw = self.raw("web_events")
+        cart = staging.stage_events(core.cart_candidates(raw))
+        sessions = core.session_orders(staging.stage_events_rows(raw))
+        return core.purchase_fact(cart, self.orders, self.products, self.shipping, sessions=sessions)
 
     @cached_property
     def demand(self) -> DataFrame:

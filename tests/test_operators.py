@@ -139,3 +139,15 @@ def test_utc_check_flags_only_shifted_values(spark):
     assert q.utc_times(tables, [("t", "t", "UTC")]).count() == 0
     row = q.utc_times(tables, [("t", "t", "America/Los_Angeles")]).collect()[0]
     assert row["converted"] == dt.datetime(2021, 1, 1, 18, 0)
+
+
+@pytest.mark.parametrize("fn,following", [("max", False), ("min", True), ("max", True)])
+def test_running_values_match_window_frames_on_skewed_groups(spark, fn, following):
+    from verdure.operators.sequence import running_within_groups
+
+    df = _skewed(spark).withColumn("v", F.when(F.col("t") % 11 == 0, None).otherwise(F.col("t") * 3 % 97))
+    ours = running_within_groups(df, ["g"], ["t", "k"], "v", fn, "r", following=following, partitions=6)
+    w = Window.partitionBy("g").orderBy("t", "k")
+    w = w.rowsBetween(1, Window.unboundedFollowing) if following else w.rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("r", getattr(F, fn)("v").over(w))
+    assert sorted(ours.select("k", "r").collect()) == sorted(plain.select("k", "r").collect())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import utc_wall_clock
 from verdure.operators.dedup import latest_per_key
+from verdure.operators.sequence import running_within_groups
 
 VERSION_COLUMNS = ("version_id", "valid_from", "valid_to")
 
@@ -38,7 +39,7 @@ def merge_snapshots(
     values are exactly those above the running maximum of everything seen
     before, so all days in ``landed`` are merged in one pass: per key and
     day the latest row, a running maximum over earlier days (seeded with the
-    open version), and ``lead`` for the validity end. Merging the same rows
+    open version), and the next accepted value for the validity end. Merging the same rows
     twice changes nothing.
 
     Output columns: the landed columns, ``version_id``, ``valid_from`` and
@@ -52,17 +53,21 @@ def merge_snapshots(
         day_rows = day_rows.join(opened, key, "left")
     else:
         day_rows = day_rows.withColumn("_open", F.lit(None).cast(landed.schema[check_col].dataType))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    seen_max = F.greatest(F.max(check).over(earlier), F.col("_open"))
-    accepted = day_rows.withColumn("_seen", seen_max).where(
+    # Running maximum of earlier days and the next accepted value, computed
+    # with range-partitioned pieces so that a key with very many versions is
+    # not sorted in one task.
+    seen = running_within_groups(day_rows, [key], ["_day"], check_col, "max", "_earlier")
+    accepted = seen.withColumn("_seen", F.greatest(F.col("_earlier"), F.col("_open"))).where(
         check.isNotNull() & (F.col("_seen").isNull() | (check > F.col("_seen")))
     )
-    fresh = accepted.select(
+    # accepted values rise strictly with the day, so the next version's value
+    # is the smallest value accepted on a later day
+    nxt = running_within_groups(accepted, [key], ["_day"], check_col, "min", "_next", following=True)
+    fresh = nxt.select(
         *cols,
         version_id(key, check_col).alias("version_id"),
         check.alias("valid_from"),
-        F.lead(check).over(by_day).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
     )
     if history is None:
         return fresh

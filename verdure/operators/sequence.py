@@ -52,3 +52,43 @@ def rank_descending(df: DataFrame, value: str, name: str, partitions: int | None
         F.col(value).alias("_v"), (F.col("_before") + F.col("_offset") + 1).cast("int").alias(name)
     )
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
+
+
+_RUNNING = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+
+
+def running_within_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    fn: str,
+    name: str,
+    following: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = ``fn`` (``'max'`` or ``'min'``) of ``value`` over the rows of the
+    same group strictly before (or, with ``following``, strictly after) each row in ``order``.
+
+    The same result as a window with a ``rowsBetween`` frame, but a hot group
+    is spread over several range partitions: each piece computes its local
+    running value, and the values of the group's earlier (or later) pieces,
+    one row per piece, are folded in. NULL values are ignored; a row with no
+    such neighbours gets NULL. ``order`` must not tie within a group.
+    """
+    agg, combine = _RUNNING[fn]
+    group = list(group)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in (*group, *order)]).withColumn("_piece", F.spark_partition_id())
+    within = Window.partitionBy("_piece", *group).orderBy(*order)
+    frame = within.rowsBetween(1, Window.unboundedFollowing) if following else within.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", agg(value).over(frame))
+    pieces = local.groupBy("_piece", *group).agg(agg(value).alias("_piece_value"))
+    across = Window.partitionBy(*group).orderBy("_piece")
+    across = across.rowsBetween(1, Window.unboundedFollowing) if following else across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_piece", *group, agg("_piece_value").over(across).alias("_offset"))
+    return (
+        local.join(offsets, ["_piece", *group])
+        .withColumn(name, combine(F.col("_local"), F.col("_offset")))
+        .drop("_piece", "_local", "_offset")
+    )

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import importlib.resources
 import pytest
 
 from tests.compare import assert_same, duck
-from verdure.plans import jobs, reference_sql
+from verdure.plans import jobs, expected_sql
 
 NAMES = sorted(
     p.name[:-4] for p in importlib.resources.files("verdure.plans").joinpath("sql").iterdir() if p.name.endswith(".sql")
@@ -15,6 +15,6 @@ NAMES = sorted(
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, mid_dir, name):
+def test_query_matches_expected_sql(spark, mid_dir, name):
     fn = getattr(jobs, name)
-    assert_same(fn(spark, mid_dir), duck(mid_dir), reference_sql(name), name)
+    assert_same(fn(spark, mid_dir), duck(mid_dir), expected_sql(name), name)

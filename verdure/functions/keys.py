@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text hashed in place of a NULL part, so that NULL and '' get different keys.
-# It must equal the marker the original warehouse used, or keys would differ.
+# Stored keys were built with this text, so it must never change.
 NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 
 

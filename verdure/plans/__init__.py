@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what the query ``name`` returns, over raw tables as views.
+def expected_sql(name: str) -> str:
+    """DuckDB SQL stating what the query ``name`` returns, over the raw tables as views.
 
     Used by the tests to cross-check the Spark plans with an independent engine.
     """

@@ -150,8 +150,8 @@ def order_product_demand(
 
     All-time figures cover every staged line; monthly figures cover lines of
     orders created inside the calendar ``[calendar_start, calendar_end)`` (by
-    month), grouped by month number alone so that years pool, as the original
-    model does, or by year and month when ``by_year``. Lines join the product
+    month), grouped by month number alone so that years pool, as the model is
+    defined, or by year and month when ``by_year``. Lines join the product
     and each budget row of the order's month: lines without a budget drop out
     and two budget rows give two rows. The demand figures are computed as
     grouped aggregates and joined back, which is what a window would do but
@@ -215,7 +215,7 @@ def event_type_values(raw_events: DataFrame) -> DataFrame:
 def user_event_counts(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES, fill_zero: bool = False) -> DataFrame:
     """Per user, ``<type>_amount`` = events of exactly that type.
 
-    A type the user never produced gives NULL, as in the original pivot, unless
+    A type the user never produced gives NULL (the pivot's definition), unless
     ``fill_zero``. The type list is an argument (default: the four accepted
     types) so the column set is known when the plan is built; pass the rows of
     :func:`event_type_values` to follow the data instead. Conditional sums keep

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdure.functions import utc_wall_clock
 from verdure.plans import checks, core, marts, refresh, staging
 from verdure.plans.inputs import Staged
 from verdure.sources.schemas import RAW_DDL
@@ -117,12 +118,8 @@ def build(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as
     once from storage instead of recomputing its lineage), and finally the
     check report is stored.
     """
-    s = Staged(spark, raw, as_of)
+    s = Staged(spark, raw, as_of)  # raw tables are scanned with their declared schemas
     w = Warehouse(spark, root)
-    for name in RAW_DDL:
-        if name == "weather_responses":
-            continue
-        s.raw(name)  # declared schemas are applied when scanning
     for name, (stage, raw_name, _) in STAGED.items():
         w.put(name, stage(s.raw(raw_name)), mark=None)
     w.put("stage_products", s.products)
@@ -193,7 +190,7 @@ def daily_refresh(
 def order_lines(raw_items: DataFrame) -> DataFrame:
     """Landed order lines as stored in the append-only log (copies kept)."""
     return raw_items.select(
-        "order_id", "product_id", "quantity", F.col("_fivetran_synced").cast("timestamp_ntz").alias("date_load_utc")
+        "order_id", "product_id", "quantity", utc_wall_clock("_fivetran_synced").alias("date_load_utc")
     )
 
 

@@ -266,15 +266,20 @@ def shipping_cost_by_service_state(shipping: DataFrame, services: DataFrame) ->
 
 # Approximate reports ---------------------------------------------------------
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact events and a HyperLogLog++ estimate of distinct users."""
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """Per day: exact events and a HyperLogLog++ estimate of distinct users.
+
+    A relative standard error of 0.7% keeps a 3% error bound more than four
+    standard errors away (a miss on one day in tens of thousands); the
+    per-day sketches stay small enough to pre-aggregate in every task.
+    """
     return events.groupBy(F.to_date("created_at_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users_est")
     )
 
 
 def approx_distinct_sessions_per_product(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per viewed product: a HyperLogLog++ estimate of distinct viewing sessions."""
+    """Per viewed product: a HyperLogLog++ estimate of distinct viewing sessions (1% standard error)."""
     return (
         events.where((F.col("event_type") == "page_view") & F.col("product_id").isNotNull())
         .groupBy("product_id")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdure.plans import analytics, core, derive, marts, weather
+from verdure.plans import analytics, checks, core, derive, learning, marts, refresh, weather
+from verdure.plans import warehouse as wh
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
-from verdure.sources import store
+from verdure.sources import csv, store
+from verdure.sources.schemas import raw_schema
 from verdure.sources.tables import read_table, write_table
 
 
@@ -305,8 +307,6 @@ def order_items_from_events(spark: SparkSession, folder: str) -> DataFrame:
 # Data checks -----------------------------------------------------------------
 
 def _check(spark: SparkSession, folder: str, check_type: str) -> DataFrame:
-    from verdure.plans import checks
-
     return checks.run_check(checks.checked_tables(Staged(spark, folder)), check_type)
 
 
@@ -342,15 +342,11 @@ def utc_times_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Age grade of the newest budget load, as of now."""
-    from verdure.plans import checks
-
     return checks.budget_freshness(Staged(spark, folder).raw("budget"))
 
 
 def check_report(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
     """Run all declared checks, store the report, and return it (optionally failing the run)."""
-    from verdure.plans import checks
-
     s = Staged(spark, folder)
     report = checks.full_report(spark, checks.checked_tables(s), s.raw("budget"))
     stored = _stored(spark, report, "check_report")
@@ -362,8 +358,6 @@ def check_report(spark: SparkSession, folder: str, fail_on_error: bool = False)
 # History ---------------------------------------------------------------------
 
 def _history(spark: SparkSession, folder: str, raw: str, key: str, check: str, location: str | None) -> DataFrame:
-    from verdure.plans import refresh
-
     table = store.VersionedTable(spark, location or f"{new_run_folder(spark, raw + '_history')}/history")
     return refresh.snapshot_run(table, Staged(spark, folder).raw(raw), key, check)
 
@@ -387,8 +381,6 @@ def budget_history(spark: SparkSession, folder: str, location: str | None = None
 
 def warehouse_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Full rebuild of every staged table, lookup, calendar, dimension, fact and mart; returns the manifest."""
-    from verdure.plans import warehouse as wh
-
     return wh.build(spark, folder, root or new_run_folder(spark, "warehouse"))
 
 
@@ -396,9 +388,6 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None) -
 
 def export_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export every landed order row to headered CSV and return the rows read back with the raw schema."""
-    from verdure.sources import csv
-    from verdure.sources.schemas import raw_schema
-
     out = path or f"{new_run_folder(spark, 'export_csv')}/shop_orders"
     csv.export_csv(Staged(spark, folder).raw("shop_orders"), out)
     return csv.read_csv(spark, out, raw_schema("shop_orders"), csv.TIMESTAMP_FORMAT)
@@ -408,31 +397,23 @@ def export_csv(spark: SparkSession, folder: str, path: str | None = None) -> Dat
 
 def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against actual delivery days for orders placed from mid-2023."""
-    from verdure.plans import learning
-
     s = Staged(spark, folder)
     return learning.delivery_days_model(learning.delivery_features(s.orders, s.items, s.addresses, s.service_lookup))
 
 
 def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Checkout probability of sessions starting from mid-2023."""
-    from verdure.plans import learning
-
     return learning.session_conversion_model(learning.session_features(Staged(spark, folder).events))
 
 
 def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly unit forecasts for 2023 per product sold in 2022, with the actual units."""
-    from verdure.plans import learning
-
     s = Staged(spark, folder)
     return learning.monthly_units_forecast(learning.monthly_units(s.items, s.orders))
 
 
 def history_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replay the change logs load period by load period; row counts after each period."""
-    from verdure.plans import warehouse as wh
-
     return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse", step_months=12)
 
 

@@ -36,14 +36,14 @@ def write_table(
     """Store a table as Parquet and return its location.
 
     ``partition_by`` lays the files out by those columns (partition pruning for
-    later filters on them); ``sort_by`` sorts rows within each task so that row
-    groups carry tight min/max statistics for the sorted columns.
+    later filters on them); rows are sorted by them within each task rather
+    than shuffled by them, so a value holding a large share of the rows (a
+    busy day) is still written by many tasks. ``sort_by`` orders rows within
+    each file so row groups carry tight min/max statistics.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+    if partition_by or sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,8 @@ the previous versions current, so rerunning it is always safe.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,23 @@ MARTS = (
 )
 
 
+PARALLEL_JOBS = 4
+
+
+def in_parallel(steps: list[Callable[[], object]], workers: int = PARALLEL_JOBS) -> list:
+    """Run independent steps as concurrent Spark jobs (each from its own thread).
+
+    Steps that write different tables do not depend on each other; submitting
+    them together lets the cluster overlap their scheduling and commit costs.
+    The first failure is raised after all submitted steps finish.
+    """
+    if len(steps) <= 1 or workers <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class Warehouse:
     """The stored tables under one root folder."""
 
@@ -82,14 +100,18 @@ def _marts(w: Warehouse) -> None:
     orders, items, products = w.read("stage_orders"), w.read("stage_order_items"), w.read("stage_products")
     events, users, promos = w.read("stage_events"), w.read("stage_users"), w.read("stage_promos")
     fact = w.read("purchase_fact")
-    demand = w.put("order_product_demand", core.order_product_demand(items, orders, products, w.read("stage_budget")))
-    counts = w.put("user_event_counts", core.user_event_counts(events))
-    totals = w.put("user_order_totals", core.user_order_totals(orders, promos, users))
-    w.put("budget_vs_sales", marts.budget_vs_sales(fact, demand))
-    w.put("user_purchases", marts.user_purchases(totals, fact))
-    w.put("user_web_analytics", marts.user_web_analytics(events, counts, totals))
-    w.put("product_sales", marts.product_sales(events, fact, demand))
-    w.put("session_summary", marts.session_summary(events, users))
+    demand, counts, totals, _ = in_parallel([
+        lambda: w.put("order_product_demand", core.order_product_demand(items, orders, products, w.read("stage_budget"))),
+        lambda: w.put("user_event_counts", core.user_event_counts(events)),
+        lambda: w.put("user_order_totals", core.user_order_totals(orders, promos, users)),
+        lambda: w.put("session_summary", marts.session_summary(events, users)),
+    ])
+    in_parallel([
+        lambda: w.put("budget_vs_sales", marts.budget_vs_sales(fact, demand)),
+        lambda: w.put("user_purchases", marts.user_purchases(totals, fact)),
+        lambda: w.put("user_web_analytics", marts.user_web_analytics(events, counts, totals)),
+        lambda: w.put("product_sales", marts.product_sales(events, fact, demand)),
+    ])
 
 
 def _stored_checks(spark: SparkSession, w: Warehouse, raw_budget: DataFrame, raw: Staged, as_of=None) -> DataFrame:
@@ -120,13 +142,17 @@ def build(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as
     """
     s = Staged(spark, raw, as_of)  # raw tables are scanned with their declared schemas
     w = Warehouse(spark, root)
-    for name, (stage, raw_name, _) in STAGED.items():
-        w.put(name, stage(s.raw(raw_name)), mark=None)
-    w.put("stage_products", s.products)
-    w.put("stage_promos", s.promos)
-    w.put("order_status_lookup", s.status_lookup)
-    w.put("shipping_service_lookup", s.service_lookup)
-    w.put("calendar_dimension", staging.calendar(spark))
+    steps = [lambda n=name, f=stage, r=raw_name: w.put(n, f(s.raw(r))) for name, (stage, raw_name, _) in STAGED.items()]
+    steps += [
+        lambda: w.put("stage_products", s.products),
+        lambda: w.put("stage_promos", s.promos),
+        lambda: w.put("order_status_lookup", s.status_lookup),
+        lambda: w.put("shipping_service_lookup", s.service_lookup),
+        lambda: w.put("calendar_dimension", staging.calendar(spark)),
+    ]
+    for name in BUILT:
+        w.table(name)  # open every handle before threads use them
+    in_parallel(steps)
     shipping = w.put(
         "shipping_dimension", core.shipping_dimension(w.read("stage_orders"), w.read("stage_order_items"), w.read("stage_addresses"))
     )
@@ -149,8 +175,11 @@ def build_histories(spark: SparkSession, raw: str | Mapping[str, DataFrame], roo
     """Run the snapshots of users, addresses and budget up to the end of ``through`` (default: all days)."""
     s = Staged(spark, raw)
     w = Warehouse(spark, root)
-    for name, (raw_name, key, check) in HISTORIES.items():
-        refresh.snapshot_run(w.table(name), s.raw(raw_name), key, check, through)
+    tables = {name: w.table(name) for name in HISTORIES}
+    in_parallel([
+        lambda n=name, r=raw_name, k=key, c=check: refresh.snapshot_run(tables[n], s.raw(r), k, c, through)
+        for name, (raw_name, key, check) in HISTORIES.items()
+    ])
 
 
 def daily_refresh(
@@ -166,21 +195,30 @@ def daily_refresh(
     """
     s = Staged(spark, raw, as_of)
     w = Warehouse(spark, root)
-    for name, (stage, raw_name, keys) in STAGED.items():
-        refresh.incremental_load(w.table(name), s.raw(raw_name), stage, keys)
-    refresh.append_increment(f"{root}/order_lines_log", s.raw("order_items"), order_lines)
-    w.put("stage_products", s.products)
-    w.put("stage_promos", s.promos)
-    w.put("order_status_lookup", s.status_lookup)
-    w.put("shipping_service_lookup", s.service_lookup)
-    w.put("calendar_dimension", staging.calendar(spark))
+    for name in (*BUILT, *HISTORIES):
+        w.table(name)  # open every handle before threads use them
+    steps = [
+        lambda n=name, f=stage, r=raw_name, k=keys: refresh.incremental_load(w.table(n), s.raw(r), f, k)
+        for name, (stage, raw_name, keys) in STAGED.items()
+    ]
+    steps += [
+        lambda: refresh.append_increment(f"{root}/order_lines_log", s.raw("order_items"), order_lines),
+        lambda: w.put("stage_products", s.products),
+        lambda: w.put("stage_promos", s.promos),
+        lambda: w.put("order_status_lookup", s.status_lookup),
+        lambda: w.put("shipping_service_lookup", s.service_lookup),
+        lambda: w.put("calendar_dimension", staging.calendar(spark)),
+    ]
+    steps += [
+        lambda n=name, r=raw_name, k=key, c=check: refresh.snapshot_run(w.table(n), s.raw(r), k, c)
+        for name, (raw_name, key, check) in HISTORIES.items()
+    ]
+    in_parallel(steps)
     orders, items = w.read("stage_orders"), w.read("stage_order_items")
     shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"))
     refresh.refresh_purchases(
         w.table("purchase_fact"), w.read("stage_events"), orders, w.read("stage_products"), items, shipping
     )
-    for name, (raw_name, key, check) in HISTORIES.items():
-        refresh.snapshot_run(w.table(name), s.raw(raw_name), key, check)
     _marts(w)
     if run_checks:
         _stored_checks(spark, w, s.raw("budget"), s, as_of)

@@ -34,7 +34,11 @@ def read_landed(spark: SparkSession, source: str, raw_name: str, files_per_batch
     return reader.parquet(source)
 
 
+def start_available(writer, checkpoint: str):
+    """Start processing everything available now; the checkpoint records progress."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; the checkpoint records progress."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Process everything available now, then stop."""
+    start_available(writer, checkpoint).awaitTermination()

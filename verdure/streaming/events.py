@@ -10,7 +10,7 @@ from verdure.plans.core import EVENT_TYPES
 from verdure.plans.staging import stage_events
 from verdure.sources import store
 from verdure.sources.store import VersionedTable
-from verdure.streaming import prepare, read_landed, run_available
+from verdure.streaming import prepare, read_landed, run_available, start_available
 
 SILVER_COLUMNS = [
     "event_id", "page_url", "event_type", "user_id", "product_id", "session_id", "created_at_utc", "order_id", "date_load_utc",
@@ -67,14 +67,18 @@ def hourly_event_counts_stream(spark: SparkSession, source: str, root: str, file
 
     counts = events.dropDuplicates(["event_id"]).groupBy(hour, "event_type").agg(F.count(F.lit(1)).alias("events"))
     users = events.select(hour, "event_type", "user_id").dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
-    tables = {}
+    tables, running = {}, []
     for name, agg in (("events", counts), ("users", users)):
         table = VersionedTable(spark, f"{root}/{name}")
         tables[name] = table
-        run_available(
-            agg.writeStream.outputMode("update").foreachBatch(lambda b, _i, t=table: upsert_by_key(t, b, keys)),
-            f"{root}/_checkpoints/{name}",
+        running.append(
+            start_available(
+                agg.writeStream.outputMode("update").foreachBatch(lambda b, _i, t=table: upsert_by_key(t, b, keys)),
+                f"{root}/_checkpoints/{name}",
+            )
         )
+    for query in running:  # the two streams run side by side
+        query.awaitTermination()
     joined = tables["events"].current().join(tables["users"].current(), keys)
     return joined.select("window_start", "event_type", F.col("events").cast("bigint"), F.col("users").cast("bigint"))
 

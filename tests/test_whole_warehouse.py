@@ -49,3 +49,20 @@ def test_stage_promos_keys_names_and_default_row(spark, small_dir):
     ).fetchall()
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     assert got.where(F.col("promo_name") == "No Promo").count() == 1
+
+
+def test_refreshes_with_nothing_new_commit_nothing(spark, small_dir):
+    from verdure.plans import refresh
+    from verdure.sources.store import VersionedTable
+
+    s = Staged(spark, small_dir)
+    root = new_run_folder(spark, "noop_refresh")
+    ship = VersionedTable(spark, f"{root}/shipping")
+    refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    fact = VersionedTable(spark, f"{root}/fact")
+    refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, ship.current())
+    before = (ship.version(), fact.version())
+    shipping_before = ship.current()
+    shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, shipping, shipping_before)
+    assert (ship.version(), fact.version()) == before

@@ -125,6 +125,7 @@ def refresh_purchases(
     products: DataFrame,
     items: DataFrame,
     shipping: DataFrame,
+    shipping_before: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the purchase fact for sessions and orders touched since its mark.
 
@@ -133,19 +134,24 @@ def refresh_purchases(
     orders whose row, lines or shipping row changed after it, are recomputed
     over all staged data; their fact rows replace the target's rows of the
     same orders. A cart add in one batch and its checkout in the next give one
-    row, and replaying a batch changes nothing.
+    row, and replaying a batch changes nothing. ``shipping_before`` is the
+    dimension as it stood before its own refresh; its new rows (orders just
+    completed by a late line or address) count as changed. Without it, any
+    dimension row whose order has no fact row is treated as new.
     """
     new_mark = _latest_load((events, "date_load_utc"), (orders, "date_load_utc"), (items, "date_load_utc"))
     target = table.current()
-    if target is None:
-        return table.commit(core.purchase_fact(events, orders, products, shipping), mark=new_mark)
     mark = table.mark()
+    if target is None or mark is None:
+        # nothing stored, or no record of what it was built from: rebuild in full
+        return table.commit(core.purchase_fact(events, orders, products, shipping), mark=new_mark)
     m = F.lit(mark).cast("timestamp_ntz")
     sessions = core.session_orders(events)
     late_sessions = events.where(F.col("date_load_utc") > m).select("session_id").distinct()
     # A shipping row changed after the mark: its order loaded later, or the
     # row is new (an order completed by a late address or line).
-    new_shipping = shipping.select("order_id").join(target.select("order_id"), "order_id", "left_anti")
+    known = target if shipping_before is None else shipping_before
+    new_shipping = shipping.select("order_id").join(known.select("order_id"), "order_id", "left_anti")
     direct = touched_orders(orders, items, mark).unionByName(
         shipping.where(F.col("order_data_load_utc") > m).select("order_id")
     ).unionByName(new_shipping)

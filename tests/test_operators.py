@@ -27,14 +27,14 @@ def _skewed(spark):
 
 def test_numbering_matches_row_number_on_skewed_groups(spark):
     df = _skewed(spark)
-    ours = number_within_groups(df, ["g"], ["t", "k"], "n", partitions=6)
+    ours = number_within_groups(df, ["g"], ["t", "k"], "n", F.floor(F.col("t") / 50))
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("t", "k")))
     assert sorted(ours.select("k", "n").collect()) == sorted(plain.select("k", "n").collect())
 
 
 def test_rank_matches_sql_rank(spark):
     df = spark.range(0, 500).select(F.col("id").cast("string").alias("u"), (F.col("id") % 23).alias("v"))
-    ours = rank_descending(df, "v", "r", partitions=5).select("u", "r")
+    ours = rank_descending(df, "v", "r").select("u", "r")
     plain = df.withColumn("r", F.rank().over(Window.orderBy(F.desc("v")))).select("u", "r")
     assert sorted(ours.collect()) == sorted(plain.collect())
 
@@ -146,8 +146,70 @@ def test_running_values_match_window_frames_on_skewed_groups(spark, fn, followin
     from verdure.operators.sequence import running_within_groups
 
     df = _skewed(spark).withColumn("v", F.when(F.col("t") % 11 == 0, None).otherwise(F.col("t") * 3 % 97))
-    ours = running_within_groups(df, ["g"], ["t", "k"], "v", fn, "r", following=following, partitions=6)
+    ours = running_within_groups(df, ["g"], ["t", "k"], "v", fn, "r", F.floor(F.col("t") / 50), following=following)
     w = Window.partitionBy("g").orderBy("t", "k")
     w = w.rowsBetween(1, Window.unboundedFollowing) if following else w.rowsBetween(Window.unboundedPreceding, -1)
     plain = df.withColumn("r", getattr(F, fn)("v").over(w))
     assert sorted(ours.select("k", "r").collect()) == sorted(plain.select("k", "r").collect())
+
+
+def _many_rows(spark, n=2_000_000):
+    # a third of all rows in one group, in time order over many hours; made up for the test
+    return spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 9973).cast("string")).alias("g"),
+        F.timestamp_seconds(1_600_000_000 + F.pmod(F.xxhash64("id"), F.lit(30_000_000))).alias("t"),
+        F.col("id").alias("k"),
+        F.repeat(F.lit("x"), F.lit(20)).alias("other"),
+    )
+
+
+def test_numbering_keeps_every_row_of_a_large_table(spark, scratch):
+    df = _many_rows(spark)
+    number_within_groups(df, ["g"], ["t", "k"], "n", F.date_trunc("hour", "t")).write.parquet(f"{scratch}/ours")
+    ours = spark.read.parquet(f"{scratch}/ours")
+    plain = df.select("k", F.row_number().over(Window.partitionBy("g").orderBy("t", "k")).alias("m"))
+    assert ours.count() == df.count()
+    assert ours.join(plain, "k").where("n <> m").count() == 0
+
+
+def test_history_of_many_keys_keeps_every_version(spark, scratch):
+    rows = spark.range(800_000).select(
+        (F.col("id") % 200_000).cast("string").alias("k"),
+        F.timestamp_seconds(1_600_000_000 + F.floor(F.col("id") / 200_000) * 40 * 86_400).alias("_fivetran_synced"),
+        F.col("id").alias("v"),
+    )
+    merge_snapshots(None, rows, "k", "_fivetran_synced").write.parquet(f"{scratch}/history")
+    history = spark.read.parquet(f"{scratch}/history")
+    assert history.count() == 800_000
+    assert history.where("valid_to IS NULL").count() == 200_000
+
+
+def test_snapshots_within_a_day_equal_one_at_its_end(spark, scratch):
+    from verdure.plans.refresh import snapshot_run
+    from verdure.sources.store import VersionedTable
+
+    landed = _users(spark, [
+        ("u1", "2021-03-01 01:00:00", "Ann", "2021-03-01 02:00:00"),
+        ("u1", "2021-03-01 09:00:00", "Anna", "2021-03-01 10:00:00"),
+        ("u2", "2021-03-01 09:30:00", "Bo", "2021-03-01 10:00:00"),
+        ("u1", "2021-03-02 09:00:00", "Anne", "2021-03-02 10:00:00"),
+    ])
+    table = VersionedTable(spark, f"{scratch}/history")
+    for hour in ("2021-03-01 03:00:00", "2021-03-01 11:00:00", "2021-03-02 11:00:00", "2021-03-02 12:00:00"):
+        snapshot_run(table, landed.where(F.col("_fivetran_synced") < F.lit(ts(hour))), "user_id", "updated_at")
+    columns = ["user_id", "first_name", "valid_from", "valid_to"]
+    once = merge_snapshots(None, landed, "user_id", "updated_at").select(*columns).collect()
+    assert sorted(table.current().select(*columns).collect(), key=str) == sorted(once, key=str)
+    assert {r["first_name"] for r in once} == {"Anna", "Bo", "Anne"}
+
+
+def test_a_second_writer_cannot_destroy_a_version(spark, scratch):
+    from verdure.sources.store import ConcurrentCommit, VersionedTable
+
+    one, two = VersionedTable(spark, f"{scratch}/t"), VersionedTable(spark, f"{scratch}/t")
+    one.commit(spark.range(1))
+    two.commit(spark.range(2))
+    with pytest.raises(ConcurrentCommit):
+        one.commit(spark.range(3))
+    one.refresh()
+    assert one.current().count() == 2

@@ -53,16 +53,16 @@ def merge_snapshots(
         day_rows = day_rows.join(opened, key, "left")
     else:
         day_rows = day_rows.withColumn("_open", F.lit(None).cast(landed.schema[check_col].dataType))
-    # Running maximum of earlier days and the next accepted value, computed
-    # with range-partitioned pieces so that a key with very many versions is
-    # not sorted in one task.
-    seen = running_within_groups(day_rows, [key], ["_day"], check_col, "max", "_earlier")
+    # Running maximum of earlier days and the next accepted value, a month at a
+    # time, so that a key with very many versions is not sorted in one task.
+    month = F.trunc("_day", "month")
+    seen = running_within_groups(day_rows, [key], ["_day"], check_col, "max", "_earlier", month)
     accepted = seen.withColumn("_seen", F.greatest(F.col("_earlier"), F.col("_open"))).where(
         check.isNotNull() & (F.col("_seen").isNull() | (check > F.col("_seen")))
     )
     # accepted values rise strictly with the day, so the next version's value
     # is the smallest value accepted on a later day
-    nxt = running_within_groups(accepted, [key], ["_day"], check_col, "min", "_next", following=True)
+    nxt = running_within_groups(accepted, [key], ["_day"], check_col, "min", "_next", month, following=True)
     fresh = nxt.select(
         *cols,
         version_id(key, check_col).alias("version_id"),

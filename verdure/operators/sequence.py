@@ -1,55 +1,72 @@
-"""Numbering rows within groups without sending a whole group to one task."""
+"""Numbering rows within groups without sending a whole group to one task.
+
+A window sorts each of its groups inside one task, so a group that holds a third
+of the table would be one huge task. The functions here cut every group into
+pieces, compute within the pieces, and add what the group's earlier pieces
+contribute: one row per piece. A row's piece is a function of the row's own
+values, so every branch of the plan agrees on it, and a repeated task does too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Pieces that unordered groups are cut into.
+SLOT_PIECES = 4096
+
+
+def _join_pieces(rows: DataFrame, per_piece: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_offset`` of each row's piece; NULL keys match each other."""
+    other = per_piece.select("_offset", *[F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(other[f"_of_{i}"]) for i, k in enumerate(keys)])
+    return rows.join(other, same, "left").drop(*[f"_of_{i}" for i in range(len(keys))])
+
 
 def number_within_groups(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, partitions: int | None = None
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, piece: Column
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, 3... within each group in ``order`` (ties must not occur).
-
-    A plain ``row_number`` window sorts each group inside one task, so a group
-    holding a third of the table would be one huge task. Here rows are range
-    partitioned on (group, order) — the range bounds are sampled, so a hot group
-    spans several partitions — numbered locally within each (partition, group)
-    piece, and shifted by the sizes of the same group's pieces in earlier
-    partitions. The offsets table has at most one row per piece.
+    """Add ``name`` = 1, 2, 3... within each group in ``order`` (ties are numbered in any order).
+
+    ``piece`` must never fall as ``order`` rises within a group: for rows in
+    time order, the hour will do. One piece of one group is sorted in one task.
     """
-    group = list(group)
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn("_piece", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", *group).orderBy(*order)))
-    sizes = local.groupBy("_piece", *group).agg(F.count(F.lit(1)).alias("_size"))
+    keys = [*group, "_piece"]
+    cut = df.withColumn("_piece", piece)
+    local = cut.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_piece", *group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, ["_piece", *group])
+    sizes = cut.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = _join_pieces(local, offsets, keys)
     return numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_piece", "_local", "_offset")
 
 
-def rank_descending(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
+def slots_within_groups(df: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
+    """Add ``name`` = 0, 1, 2... (long) within each group, in no particular order of ``key``."""
+    piece = F.pmod(F.xxhash64(key), F.lit(SLOT_PIECES))
+    return number_within_groups(df, group, [key], name, piece).withColumn(name, F.col(name).cast("long") - 1)
+
+
+def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a strictly greater ``value`` (NULLs rank last).
 
-    Rows are first reduced to a histogram (one row per distinct value), which is
-    range partitioned by value, highest first. Each partition sums the counts
-    before each value locally; partition totals, at most one row per partition,
-    give the offsets. No task ever sorts the whole table.
+    Rows are first reduced to a histogram (one row per distinct value). Its
+    pieces hold values within half a percent of each other, so there are at
+    most some ten thousand, whatever the number of rows.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = hist.repartitionByRange(n, F.col(value).desc_nulls_last()).withColumn("_piece", F.spark_partition_id())
-    before = Window.partitionBy("_piece").orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    totals = local.groupBy("_piece").agg(F.sum("_n").alias("_total"))
-    earlier = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    number = F.col("_v").cast("double")
+    hist = hist.withColumn("_piece", F.signum(number) * F.floor(200 * F.log1p(F.abs(number))))
+    before = Window.partitionBy("_piece").orderBy(F.col("_v").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    local = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    totals = hist.groupBy("_piece").agg(F.sum("_n").alias("_total"))
+    earlier = Window.orderBy(F.col("_piece").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_piece", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    ranks = local.join(offsets, "_piece").select(
-        F.col(value).alias("_v"), (F.col("_before") + F.col("_offset") + 1).cast("int").alias(name)
+    ranks = _join_pieces(local, offsets, ["_piece"]).select(
+        "_v", (F.col("_before") + F.col("_offset") + 1).cast("int").alias(name)
     )
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
 
@@ -64,31 +81,28 @@ def running_within_groups(
     value: str,
     fn: str,
     name: str,
+    piece: Column,
     following: bool = False,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``fn`` (``'max'`` or ``'min'``) of ``value`` over the rows of the
     same group strictly before (or, with ``following``, strictly after) each row in ``order``.
 
-    The same result as a window with a ``rowsBetween`` frame, but a hot group
-    is spread over several range partitions: each piece computes its local
-    running value, and the values of the group's earlier (or later) pieces,
-    one row per piece, are folded in. NULL values are ignored; a row with no
-    such neighbours gets NULL. ``order`` must not tie within a group.
+    The same result as a window with a ``rowsBetween`` frame. NULL values are
+    ignored; a row with no such neighbours gets NULL. ``order`` must not tie
+    within a group, and ``piece`` must never fall as it rises.
     """
     agg, combine = _RUNNING[fn]
-    group = list(group)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in (*group, *order)]).withColumn("_piece", F.spark_partition_id())
-    within = Window.partitionBy("_piece", *group).orderBy(*order)
-    frame = within.rowsBetween(1, Window.unboundedFollowing) if following else within.rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", agg(value).over(frame))
-    pieces = local.groupBy("_piece", *group).agg(agg(value).alias("_piece_value"))
-    across = Window.partitionBy(*group).orderBy("_piece")
-    across = across.rowsBetween(1, Window.unboundedFollowing) if following else across.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_piece", *group, agg("_piece_value").over(across).alias("_offset"))
+    keys = [*group, "_piece"]
+
+    def frame(window):
+        return window.rowsBetween(1, Window.unboundedFollowing) if following else window.rowsBetween(Window.unboundedPreceding, -1)
+
+    cut = df.withColumn("_piece", piece)
+    local = cut.withColumn("_local", agg(value).over(frame(Window.partitionBy(*keys).orderBy(*order))))
+    pieces = cut.groupBy(*keys).agg(agg(value).alias("_piece_value"))
+    offsets = pieces.select(*keys, agg("_piece_value").over(frame(Window.partitionBy(*group).orderBy("_piece"))).alias("_offset"))
     return (
-        local.join(offsets, ["_piece", *group])
+        _join_pieces(local, offsets, keys)
         .withColumn(name, combine(F.col("_local"), F.col("_offset")))
         .drop("_piece", "_local", "_offset")
     )

@@ -21,7 +21,7 @@ def session_action_sequence(events: DataFrame) -> DataFrame:
     actions = events.where(F.col("event_type").isin("add_to_cart", "checkout")).select(
         "session_id", "event_id", "event_type", "product_id", "order_id", "created_at_utc"
     )
-    numbered = number_within_groups(actions, ["session_id"], ["created_at_utc", "event_id"], "action_number")
+    numbered = number_within_groups(actions, ["session_id"], ["created_at_utc", "event_id"], "action_number", F.date_trunc("hour", "created_at_utc"))
     return numbered.select(
         "session_id", "event_id", "event_type", "product_id", "order_id", "created_at_utc", "action_number"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import utc_wall_clock
@@ -164,6 +164,14 @@ def refresh_purchases(
     return table.commit(replace_groups(target, fresh.select(*target.columns), touched, ["order_id"]), mark=new_mark)
 
 
+def _before_day(history: DataFrame, key: str, day: Column, last: dt.date) -> DataFrame:
+    """The history without the versions of rows landed on ``last`` or later; those they closed are open again."""
+    later = history.where(day >= F.lit(last)).groupBy(key).agg(F.min("valid_from").alias("_from"))
+    kept = history.where(day < F.lit(last)).join(later, key, "left")
+    valid_to = F.when(F.col("valid_to") == F.col("_from"), None).otherwise(F.col("valid_to"))
+    return kept.withColumn("valid_to", valid_to).select(*history.columns)
+
+
 def snapshot_run(
     table: VersionedTable,
     landed: DataFrame,
@@ -172,23 +180,24 @@ def snapshot_run(
     through: dt.date | str | None = None,
     load_col: str = "_fivetran_synced",
 ) -> DataFrame:
-    """Merge whole UTC days landed after the history's last run into the stored history.
+    """Merge the UTC days landed since the history's last run into the stored history.
 
-    A run stands for the snapshots at the end of each day it covers: days after
-    the last merged day, up to ``through`` (default: every landed day). The
-    last merged day is recorded with the new version; merging is idempotent,
-    so a rerun of the same day changes nothing.
+    A run stands for the snapshots at the end of each day it covers, up to
+    ``through`` (default: every landed day). The last merged day is recorded
+    with the new version. That day may not have been over, so the next run takes
+    its versions back and merges it again: runs at any hour give what one
+    run after the last of them gives, and a repeated run changes nothing.
     """
     history = table.current()
     mark = table.mark()
     day = F.to_date(utc_wall_clock(load_col))
-    batch = landed
-    if mark is not None:
-        batch = batch.where(day > F.lit(mark.date()))
+    batch = landed if mark is None else landed.where(day >= F.lit(mark.date()))
     if through is not None:
         batch = batch.where(day <= F.lit(through).cast("date"))
     last_day = batch.agg(F.max(day)).first()[0]
     if last_day is None:
         return history if history is not None else table.commit(merge_snapshots(None, batch, key, check_col, load_col))
+    if history is not None and mark is not None:
+        history = _before_day(history, key, day, mark.date())
     merged = merge_snapshots(history, batch, key, check_col, load_col)
     return table.commit(merged, mark=dt.datetime.combine(last_day, dt.time()))

@@ -41,12 +41,14 @@ def tune(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (as in a
-    bare local session) does it fall back to a folder under the SQL warehouse
+    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset in a local
+    session does it fall back to a folder under the SQL warehouse
     directory and register that as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_verdure"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -2,15 +2,16 @@
 
 Parquet cannot be overwritten while it is being read, and a failed overwrite
 would lose the table. A :class:`VersionedTable` therefore writes each new state
-to its own folder ``<root>/v=<n>`` and only then records ``n`` in a small
+to a folder of its own, and only then records it as version ``n`` in a small
 commit log (``<root>/_commits``), itself a Parquet table appended to by Spark.
 Readers take the highest committed version, so a stop part-way through a write
-leaves the previous version current and a rerun simply writes ``n`` again.
+leaves the previous version current and a rerun simply writes version ``n``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ def exists(spark: SparkSession, location: str) -> bool:
         return False
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another process committed a version that this one's rows were not built from."""
+
+
 class SchemaMismatch(ValueError):
     """A batch's columns differ from its target's."""
 
@@ -44,19 +49,21 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # (version, mark) as last read or committed by this process; the
-        # commit log is read once, then kept up to date by commit().
-        self._state: tuple[int | None, dt.datetime | None] | None = None
+        # the last committed row of the log as this process knows it; the log
+        # is read once, then before each commit
+        self._state: tuple[int | None, str | None, dt.datetime | None] | None = None
 
-    def _load_state(self) -> tuple[int | None, dt.datetime | None]:
+    def _load_state(self) -> tuple[int | None, str | None, dt.datetime | None]:
         if self._state is None:
-            if not exists(self.spark, self._log):
-                self._state = (None, None)
-            else:
-                row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("version", "mark").first()
-                self._state = (None, None) if row is None else (int(row["version"]), row["mark"])
+            self._state = self._read_log()
         return self._state
 
+    def _read_log(self) -> tuple[int | None, str | None, dt.datetime | None]:
+        if not exists(self.spark, self._log):
+            return (None, None, None)
+        row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("version", "folder", "mark").first()
+        return (None, None, None) if row is None else tuple(row)
+
     def refresh(self) -> None:
         """Forget the cached state (another process may have committed)."""
         self._state = None
@@ -69,28 +76,33 @@ class VersionedTable:
         """The current committed version, or None for a table never written."""
         return self._load_state()[0]
 
-    def location(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
-
     def current(self) -> DataFrame | None:
         """The current state, or None."""
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(self.location(v))
+        folder = self._load_state()[1]
+        return None if folder is None else self.spark.read.parquet(f"{self.root}/{folder}")
 
     def mark(self) -> dt.datetime | None:
         """The load mark recorded with the current version (how far its inputs were read)."""
-        return self._load_state()[1]
+        return self._load_state()[2]
 
     def commit(self, df: DataFrame, mark: dt.datetime | None = None, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version, record it (with an optional load mark), return the stored rows."""
+        """Write ``df`` as the next version, record it (with an optional load mark), return the stored rows.
+
+        Every write has a folder of its own, so it can't touch another version's
+        files. If another process has committed since this table was read,
+        ``df`` may lack its rows: that raises :class:`ConcurrentCommit`.
+        """
         v = (self.version() or 0) + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v={v:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.location(v))
+        writer.parquet(f"{self.root}/{folder}")
+        if (now := self._read_log()[0] or 0) >= v:
+            raise ConcurrentCommit(f"{self.root} is at version {now}; version {v} was built from an earlier one")
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame(
-            [(v, stamp, mark)], "version int, committed_at timestamp_ntz, mark timestamp_ntz"
+            [(v, folder, stamp, mark)], "version int, folder string, committed_at timestamp_ntz, mark timestamp_ntz"
         ).coalesce(1).write.mode("append").parquet(self._log)
-        self._state = (v, mark)
-        return self.spark.read.parquet(self.location(v))
+        self._state = (v, folder, mark)
+        return self.spark.read.parquet(f"{self.root}/{folder}")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdure.llm import bpe, exact_dedup, html, labelled_pages, language, packing, quality, sharding, token_files
+from verdure.llm import bpe, exact_dedup, html, jaccard, labelled_pages, language, neighbours, packing, quality, sharding, token_files
 from verdure.llm.common import table
 
 SEQUENCE_TOKENS = 2048
@@ -75,3 +75,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     model = html.learn_main_text(labelled_pages.labelled_pages())
     return html.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"), model)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by similar wording."""
+    return jaccard.similar_documents(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

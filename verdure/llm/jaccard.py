@@ -84,8 +84,8 @@ class ParitySketches:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """One bit per shingle, XORed into about four times as many."""
-    size = max(64, 1 << int(4 * len(shingles) - 1).bit_length())
+    """A bit for each shingle, XORed into one to two times as many."""
+    size = max(64, 1 << int(len(shingles) - 1).bit_length())
     odd = np.bincount((mix(shingles) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -182,18 +182,19 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     groups = connected_components(links)
 
     # cells whose sets are not in one group yet
-    group = F.coalesce("component", "set_id")
-    named = shared.select("key", "set_id").join(brief, "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", group)
-    open_cells = named.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_members"))
+    group = F.coalesce("component", "set_id").alias("component")
+    members = shared.select("key", "set_id").join(likely.select("set_id"), "set_id", "left_semi")
+    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select("key", "set_id", group)
+    open_cells = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_members"))
     open_cells = open_cells.where("_low <> _high").select("key", F.ceil(F.col("_members") / BLOCK).cast("int").alias("_blocks"))
     mine = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    blocks = named.join(open_cells, "key").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    blocks = members.join(open_cells, "key").join(brief, "set_id").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     blocks = blocks.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "component", "size", "bits")
     apart = blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "size").mapInArrow(_across(sketches), "a long, b long")
     links = links.unionByName(_verified(apart.distinct(), contents, similarity))
     groups = connected_components(links).withColumnRenamed("id", "set_id")
 
-    of_doc = described.join(groups, "set_id", "left").withColumn("component", group)
+    of_doc = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select("doc_id", "n_shingles", group)
     names = of_doc.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = of_doc.join(names, "component", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

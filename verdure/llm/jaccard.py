@@ -181,19 +181,15 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     links = _verified(spokes, contents, similarity)
     groups = connected_components(links)
 
-    # cells whose sets are not in one group yet
-    group = F.coalesce("component", "set_id").alias("component")
-    members = shared.select("key", "set_id").join(likely.select("set_id"), "set_id", "left_semi")
-    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select("key", "set_id", group)
-    open_cells = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_members"))
-    open_cells = open_cells.where("_low <> _high").select("key", F.ceil(F.col("_members") / BLOCK).cast("int").alias("_blocks"))
-    mine = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    blocks = members.join(open_cells, "key").join(brief, "set_id").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    blocks = blocks.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "component", "size", "bits")
-    apart = blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "size").mapInArrow(_across(sketches), "a long, b long")
-    links = links.unionByName(_verified(apart.distinct(), contents, similarity))
-    groups = connected_components(links).withColumnRenamed("id", "set_id")
+    # Sets that share a cell but are in different groups yet: each is first
+    # compared with the one that looks nearest, which joins most groups; then all others are.
+    for nearest in (True, False):
+        pairs = _open_pairs(shared, likely, groups, sketches, nearest)
+        links = links.unionByName(_verified(pairs, contents, similarity))
+        groups = connected_components(links)
 
+    group = F.coalesce("component", "set_id").alias("component")
+    groups = groups.withColumnRenamed("id", "set_id")
     of_doc = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select("doc_id", "n_shingles", group)
     names = of_doc.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = of_doc.join(names, "component", "left")
@@ -201,6 +197,21 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     return named.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def _open_pairs(shared: DataFrame, likely: DataFrame, groups: DataFrame, sketches: ParitySketches, nearest: bool) -> DataFrame:
+    """Possible links between sets of different groups that share a cell; cells with many sets are compared in blocks."""
+    members = shared.select("key", "set_id").join(likely.select("set_id"), "set_id", "left_semi")
+    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    members = members.select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+    cells = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
+    cells = cells.where("low <> high").select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    rows = members.join(cells, "key").join(likely.select("set_id", "size", "bits"), "set_id").withColumn("mine", mine)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "component", "size", "bits")
+    dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "size")
+    return stored(dealt.mapInArrow(_across(sketches, nearest), "a long, b long").distinct(), "open-pairs")
+
+
 def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and set, those whose key several sets have, with the key's first set as ``hub``."""
     held: tuple[int, int] | None = None  # a key's first row, until a second set comes
@@ -249,31 +260,44 @@ def _possible(sketches: ParitySketches):
     return run
 
 
-def _across(sketches: ParitySketches):
-    """Possible links between sets of different groups in each block, whose rows come sorted by size."""
+def _across(sketches: ParitySketches, nearest: bool):
+    """Possible links between sets of different groups in each block, whose rows come
+    sorted by size: all of them, or for each set the one with the nearest sketch."""
 
-    def compare(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> Iterator[np.ndarray]:
+    def compare(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: list[np.ndarray]) -> np.ndarray:
+        ends = np.searchsorted(sizes, sizes / sketches.similarity + 1e-6, "right")
+        gap, partner, found, table = np.full(len(ids), np.inf), np.full(len(ids), -1), [], None
         for k in range(len(ids) - 1):
-            end = int(np.searchsorted(sizes, sizes[k] / sketches.similarity + 1e-6, "right"))
-            rest = np.flatnonzero(groups[k + 1 : end] != groups[k]) + k + 1
+            rest = np.flatnonzero(groups[k + 1 : ends[k]] != groups[k]) + k + 1
             if not len(rest):
                 continue
-            own = _words(bits[k])
-            table = tables[len(own)] if len(own) in tables else tables.setdefault(len(own), np.stack([fold(_words(b), len(own)) if len(b) >= 8 * len(own) else np.zeros(len(own), np.uint64) for b in bits]))
-            near = np.bitwise_count(table[rest] ^ own).sum(1) <= sketches.apart(sizes[k], sizes[rest])
-            if near.any():
-                yield np.stack([np.full(near.sum(), ids[k]), ids[rest[near]]])
-
-    tables: dict[int, np.ndarray] = {}
+            if table is None or table.shape[1] != len(bits[k]):  # sketches never get shorter with size
+                table = np.stack([fold(b, len(bits[k])) if len(b) >= len(bits[k]) else bits[k] for b in bits])
+            differ = np.bitwise_count(table[rest] ^ bits[k]).sum(1)
+            most = sketches.apart(sizes[k], sizes[rest])
+            near = differ <= most
+            if not near.any():
+                continue
+            rest, far = rest[near], differ[near] / most[near]
+            if nearest:
+                closer = rest[far < gap[rest]]
+                partner[closer], gap[closer] = k, far[far < gap[rest]]
+                if far.min() < gap[k]:
+                    partner[k], gap[k] = rest[far.argmin()], far.min()
+            else:
+                found.append(np.stack([np.full(len(rest), k), rest]))
+        if nearest:
+            found = [np.stack([np.flatnonzero(partner >= 0), partner[partner >= 0]])]
+        return ids[np.concatenate(found, 1)] if found else np.zeros((2, 0), np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _runs(batches, ("key", "i", "j")):
-            tables.clear()
             ids, groups, sizes = (block.column(c).to_numpy() for c in ("set_id", "component", "size"))
-            found = list(compare(ids, groups, sizes, block.column("bits").to_pylist()))
-            if found:
-                a, b = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            if len(ids) > 1:
+                pairs = np.sort(compare(ids, groups, sizes, [_words(b) for b in block.column("bits").to_pylist()]), 0)
+                if pairs.shape[1]:
+                    a, b = np.unique(pairs, axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return run
 

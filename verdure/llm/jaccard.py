@@ -25,7 +25,7 @@ from verdure.llm.components import connected_components
 from verdure.llm.words import mix, shingle_sets
 
 PER_CELL = 1.5  #: most shingles a cell gets on average
-BLOCK = 4096  #: members of a cell that are compared at once
+BLOCK = 50_000  #: members of a cell that are compared at once
 
 
 class ParitySketches:
@@ -185,8 +185,9 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     # compared with the one that looks nearest, which joins most groups; then all others are.
     for nearest in (True, False):
         pairs = _open_pairs(shared, likely, groups, sketches, nearest)
-        links = links.unionByName(_verified(pairs, contents, similarity))
+        links = links.unionByName(_verified(pairs.select("a", "b").distinct(), contents, similarity))
         groups = connected_components(links)
+        shared = shared.join(pairs.select("key").distinct(), "key", "left_semi")  # other cells have no possible link
 
     group = F.coalesce("component", "set_id").alias("component")
     groups = groups.withColumnRenamed("id", "set_id")
@@ -209,7 +210,7 @@ def _open_pairs(shared: DataFrame, likely: DataFrame, groups: DataFrame, sketche
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "component", "size", "bits")
     dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "size")
-    return stored(dealt.mapInArrow(_across(sketches, nearest), "a long, b long").distinct(), "open-pairs")
+    return stored(dealt.mapInArrow(_across(sketches, nearest), "key long, a long, b long"), "open-pairs")
 
 
 def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +298,8 @@ def _across(sketches: ParitySketches, nearest: bool):
                 pairs = np.sort(compare(ids, groups, sizes, [_words(b) for b in block.column("bits").to_pylist()]), 0)
                 if pairs.shape[1]:
                     a, b = np.unique(pairs, axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    key = np.full(len(a), block.column("key")[0].as_py())
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(b)], ["key", "a", "b"])
 
     return run
 

@@ -47,7 +47,7 @@ def _closing(opening: str) -> str:
     return "".join(f"</{t}>" for t in reversed(tags))
 
 
-def labelled_pages(count: int = 400, seed: int = 5) -> Iterator[str]:
+def labelled_pages(count: int = 600, seed: int = 5) -> Iterator[str]:
     """``count`` pages, the same for the same seed."""
     rng = random.Random(seed)
 
@@ -74,12 +74,12 @@ def labelled_pages(count: int = 400, seed: int = 5) -> Iterator[str]:
             kinds += [(MENUS, links), (HEADERS, rng.choice((prose, links))), (FOOTERS, rng.choice((prose, links)))]
         openings, fill = rng.choice(kinds)
         made = fill(rng.choice(openings))
-        return f"<div {'data-other=1'}>{made}</div>" if inside else made
+        return made.replace(">", " data-other=1>", 1) if inside else made
 
     def main() -> str:
         made = [f"<h1>{words(1, 12)}</h1>"] if rng.random() < 0.8 else []
-        for _ in range(rng.randint(1, 10)):
-            kind = rng.random()
+        for _ in range(rng.randint(1, 12)):
+            kind = 1.15 * rng.random()
             if kind < 0.7:
                 made.append(f"<p>{words(1, 150)}</p>")
             elif kind < 0.78:

@@ -197,7 +197,7 @@ def test_main_text_of_unseen_pages(spark):
     # made up for the test
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp;  b</h1><p>First\n part.<div class=ad>Buy</div><p>Last.</article><section id=comments><p>I disagree.</p></section><footer>(c)"
     rows = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "<script>if (a < b) {}", None)], "page_id long, html string, text string")
-    assert [tuple(r) for r in html.extract_main_text(rows, model).orderBy("page_id").collect()] == [(1, "A & b\n\nFirst part.\n\nLast.", 26), (2, "", 0), (3, "", 0)]
+    assert [tuple(r) for r in html.extract_main_text(rows, model).orderBy("page_id").collect()] == [(1, "A & b\n\nFirst part.\n\nLast.", 25), (2, "", 0), (3, "", 0)]
 
 
 def test_pipeline_stages_keep_the_columns(spark, small_dir):

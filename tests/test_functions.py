@@ -60,3 +60,10 @@ def test_minutes_and_days_crossed(spark):
     )
     got = df.select(minutes_crossed("a", "b"), days_crossed("a", "b")).collect()
     assert [tuple(r) for r in got] == [(1, 0), (1, 1)]
+
+
+def test_scaled_ratio_rounds_once(spark):
+    from verdure.functions.money import rounded_ratio
+
+    row = spark.range(1).select(rounded_ratio(F.lit(1), F.lit(20_001), factor=100), rounded_ratio(F.lit(1), F.lit(20_000), factor=100)).first()
+    assert [str(v) for v in row] == ["0.00", "0.01"]

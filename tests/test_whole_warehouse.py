@@ -58,11 +58,11 @@ def test_refreshes_with_nothing_new_commit_nothing(spark, small_dir):
     s = Staged(spark, small_dir)
     root = new_run_folder(spark, "noop_refresh")
     ship = VersionedTable(spark, f"{root}/shipping")
-    refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    refresh.refresh_shipping(ship, s.orders, s.items, s.addresses, late_addresses=True)
     fact = VersionedTable(spark, f"{root}/fact")
     refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, ship.current())
     before = (ship.version(), fact.version())
     shipping_before = ship.current()
-    shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses, late_addresses=True)
     refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, shipping, shipping_before)
     assert (ship.version(), fact.version()) == before

@@ -27,7 +27,8 @@ def rounded_ratio(num: Column, den: Column, scale: int = 2, factor: int | None =
     divisor into NULL instead of failing the job. NULL in, NULL out.
     """
     n = num.cast("decimal(28,2)")
-    if factor is not None:
-        n = n * F.lit(factor).cast("decimal(5,0)")
     d = den.cast("decimal(20,0)") if count_divisor else den.cast("decimal(28,2)")
+    if factor is not None:
+        # narrower operands leave the quotient 15 decimal places, so that only the last step rounds
+        n, d = num.cast("decimal(18,2)") * F.lit(factor).cast("decimal(5,0)"), den.cast("decimal(12,0)")
     return F.round(F.try_divide(n, d), scale).cast(f"decimal(18,{scale})")

@@ -154,7 +154,7 @@ def returns_by_product(orders: DataFrame, statuses: DataFrame, items: DataFrame)
     """Per product: units in delivered or returned orders and the share returned."""
     done = (
         orders.select("order_id", "status_order_id")
-        .join(F.broadcast(statuses), "status_order_id")
+        .join(statuses, "status_order_id")
         .where(F.col("status_order_descr").isin("delivered", "returned"))
         .select("order_id", (F.col("status_order_descr") == "returned").alias("returned"))
     )
@@ -226,7 +226,7 @@ def order_cost_reconciliation(orders: DataFrame, items: DataFrame, products: Dat
 
 def duplicate_contacts(users: DataFrame) -> DataFrame:
     """E-mail addresses shared by several accounts once case and surrounding blanks are ignored."""
-    norm = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
     return (
         users.where(F.col("email").isNotNull())
         .groupBy(norm.alias("email_normalized"))

@@ -154,6 +154,6 @@ class ChecksFailed(RuntimeError):
 
 def assert_passing(report: DataFrame) -> None:
     """Fail the run if any check failed (warnings do not fail it)."""
-    failed = report.where("status = 'fail'").select("check_name").limit(20).collect()
+    failed = report.where("status = 'fail'").select("check_name").collect()  # at most one row per declared check
     if failed:
         raise ChecksFailed("failed checks: " + ", ".join(r["check_name"] for r in failed))

@@ -84,13 +84,16 @@ def touched_orders(orders: DataFrame, items: DataFrame, mark: dt.datetime | None
     )
 
 
-def refresh_shipping(table: VersionedTable, orders: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
+def refresh_shipping(
+    table: VersionedTable, orders: DataFrame, items: DataFrame, addresses: DataFrame, late_addresses: bool = False
+) -> DataFrame:
     """Recompute the shipping dimension for orders touched since its mark.
 
     The mark is the target's greatest ``order_data_load_utc``. Touched orders
     are recomputed over the full staged tables (an address change alone
     touches nothing) and replace their rows; an order keeps one row even when
-    its tracking id changed.
+    its tracking id changed. With ``late_addresses``, orders that were missing
+    only for want of an address are added once it arrives.
     """
     target = table.current()
     if target is None:
@@ -104,7 +107,9 @@ def refresh_shipping(table: VersionedTable, orders: DataFrame, items: DataFrame,
         .join(addresses.where(F.col("date_load_utc") > F.lit(mark).cast("timestamp_ntz")).select("address_id"), "address_id", "left_semi")
         .select("order_id")
     )
-    touched = touched_orders(orders, items, mark).unionByName(completed).distinct()
+    touched = touched_orders(orders, items, mark)
+    if late_addresses:
+        touched = touched.unionByName(completed).distinct()
     if touched.isEmpty():
         return target
     o = orders.join(touched, "order_id", "left_semi")

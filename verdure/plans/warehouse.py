@@ -216,7 +216,7 @@ def daily_refresh(
     in_parallel(steps)
     orders, items = w.read("stage_orders"), w.read("stage_order_items")
     shipping_before = w.table("shipping_dimension").current()
-    shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"))
+    shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"), True)
     refresh.refresh_purchases(
         w.table("purchase_fact"), w.read("stage_events"), orders, w.read("stage_products"), items, shipping, shipping_before
     )

@@ -4,7 +4,9 @@ A sketch has a row of 64-bit cells. Every shingle belongs to one cell and is
 XORed into it, so two sketches differ in at most as many cells as the sets
 have shingles that only one of them holds. Similar sets differ in few; so
 many of their cells are equal, and a join on some cells of each sketch finds
-every similar pair. Candidates are verified on the sets themselves.
+every similar pair. Each set is joined on its rarest cells, so that a passage
+many documents share brings together only those that hold little else.
+Candidates are verified on the sets themselves.
 
 Groups of similar documents are never expanded into all pairs. Sets that
 share a cell are first compared with one of them. Only between groups that
@@ -22,9 +24,12 @@ from pyspark.sql import functions as F
 
 from verdure.llm.common import slices, stored, text_bytes
 from verdure.llm.components import connected_components
-from verdure.llm.words import mix, shingle_sets
+from verdure.llm.words import mix, shingle_sets, sort_runs
 
 PER_CELL = 1.5  #: most shingles a cell gets on average
+LEAST_CELLS = 64  #: of a sketch, so that small sets fill enough of them
+COUNTER_BITS = 20  #: cells are counted in 2 to the power of this many counters
+COUNTER_PARTS = 64  #: the counters are added up in so many parts
 BLOCK = 50_000  #: members of a cell that are compared at once
 
 
@@ -38,13 +43,15 @@ class ParitySketches:
         """Most shingles in only one of two similar sets of sizes a and b."""
         return np.floor((a + b) * ((1 - self.similarity) / (1 + self.similarity)) + 1e-9).astype(np.int64)
 
-    def cells(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cells(self, shingles: np.ndarray, sizes: np.ndarray, rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Join keys, the set of each key, and per set the number of keys it shares with every similar set.
 
         Sizes are banded by powers of four, and a band's sketches have equal
         length; a set that can be similar to larger ones in the next band is
-        sketched for both. Of a sketch's filled cells, taken in hash order, those
-        are kept that similar sets must share. A set with too few filled cells
+        sketched for both. Of a sketch's filled cells, taken from the rarest by
+        ``rarity`` (see ``cell_rarity``), those are kept that similar sets must
+        share; without ``rarity``, all. The order depends on nothing but the cell, so that
+        the first cells of similar sets overlap. A set with too few filled cells
         also gets a key common to all such sets of its band.
         """
         n = len(sizes)
@@ -52,6 +59,7 @@ class ParitySketches:
         reach = np.floor(np.log2(np.maximum(sizes / self.similarity, 1)) / 2 + 1e-9).astype(np.int64)
         apart = self.apart(sizes, sizes / self.similarity)
         spare = 1 + (sizes * self.similarity).astype(np.int64) // 32
+        least = 1 + (sizes * self.similarity**2).astype(np.int64) // 32  # what the smallest similar set can spare
         need = np.full(n, np.iinfo(np.int64).max)
         out_keys, out_sets = [], []
         owner = np.repeat(np.arange(n), sizes)
@@ -60,7 +68,7 @@ class ParitySketches:
             hashes, of = shingles[use], owner[use]
             if not len(hashes):
                 continue
-            length = np.ceil(4.0 ** (level + 1) / PER_CELL).astype(np.uint64)
+            length = np.maximum(np.ceil(4.0 ** (level + 1) / PER_CELL), LEAST_CELLS).astype(np.uint64)
             # hashes are sorted within a set, so the cells taken from their high bits are too
             cell = ((hashes >> np.uint64(32)) * length[of]) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (of[1:] != of[:-1])))
@@ -68,21 +76,48 @@ class ParitySketches:
             filled = value != 0
             key = mix(value[filled] ^ mix(cell[filled] * np.uint64(64) + level[of[filled]].astype(np.uint64)))
             of = of[filled]
-            order = np.lexsort((key, of))
-            key, of = key[order], of[order]
             count = np.bincount(of, minlength=n)
-            rank = np.arange(len(of)) - (np.cumsum(count) - count)[of]
-            keep = rank < (apart + spare)[of]
-            out_keys.append(key[keep])
-            out_sets.append(of[keep])
+            if rarity is not None:
+                key = (rarity[_counter(key)].astype(np.uint64) << np.uint64(56)) | (key >> np.uint64(8))
+                sort_runs(key, count)
+                rank = np.arange(len(of)) - (np.cumsum(count) - count)[of]
+                keep = rank < (apart + spare)[of]
+                key, of = key[keep], of[keep]
+            out_keys.append(key)
+            out_sets.append(of)
             sparse = np.flatnonzero(some & (count <= apart))
             out_keys.append(mix(level[sparse].astype(np.uint64) + np.uint64(1 << 40)))
             out_sets.append(sparse)
-            need = np.where(some, np.minimum(need, np.clip(count - apart, 1, spare)), need)
+            need = np.where(some, np.minimum(need, np.clip(count - apart, 1, least)), need)
         empty = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         return np.concatenate(out_keys or empty[0]), np.concatenate(out_sets or empty[1]), need
 
 
+def _counter(key: np.ndarray) -> np.ndarray:
+    return (key >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def cell_rarity(counts: DataFrame) -> np.ndarray:
+    """How common the cells of each counter are, from 0 to 255 on a logarithmic scale.
+
+    ``counts`` has parts of the counters from many tasks: ``part`` and ``counts``. The result
+    has a byte per counter, however large the corpus.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, some in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(some, np.uint32).astype(np.int64)
+        levels = [np.minimum(4 * np.log2(1 + n), 255).astype(np.uint8).tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
+
+    rarity = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), np.uint8)
+    for part, levels in counts.repartition("part").mapInArrow(add, "part int, levels binary").collect():
+        rarity[part] = np.frombuffer(levels, np.uint8)
+    return rarity.ravel()
+
+
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """A bit for each shingle, XORed into one to two times as many."""
     size = max(64, 1 << int(len(shingles) - 1).bit_length())
@@ -108,8 +143,16 @@ def _signature(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums ^ sizes.astype(np.uint64)).view(np.int64)
 
 
-def _map_sets(docs: DataFrame, width: int, make, schema: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Apply ``make(shingles, sizes, batch)`` to the shingle sets of ``text``."""
+def _fresh(ids: np.ndarray, state: dict) -> np.ndarray:
+    """Which sets the task meets for the first time, as long as it can remember them."""
+    seen = state.setdefault("seen", set())
+    if len(seen) > 1 << 20:
+        seen.clear()
+    return np.array([not (i in seen or seen.add(i)) for i in ids.tolist()], bool)
+
+
+def _map_sets(docs: DataFrame, width: int, make, schema: str, extra: tuple[str, ...] = (), finish=None) -> DataFrame:
+    """Apply ``make(shingles, sizes, batch, state)`` to the shingle sets of ``text``, and ``finish(state)`` to a task's state."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict = {}
@@ -118,6 +161,9 @@ def _map_sets(docs: DataFrame, width: int, make, schema: str, extra: tuple[str,
                 shingles, sizes = shingle_sets(*text_bytes(part.column("text")), width)
                 columns = make(shingles, sizes, part, state)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        if finish and state:
+            columns = finish(state)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return docs.select("text", *extra).mapInArrow(run, schema)
 
@@ -134,27 +180,37 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
 
+    fields = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "need": pa.int64(), "set_id": pa.int64(), "bits": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+
+    def rows(n: int, **columns) -> dict:
+        return {name: columns[name] if name in columns else pa.nulls(n, kind) for name, kind in fields.items()}
+
     def describe(shingles, sizes, part, state):
-        _, _, need = sketches.cells(shingles, sizes)
+        ids = _signature(shingles, sizes)
+        found, of, need = sketches.cells(shingles, sizes)
+        counts = np.bincount(_counter(found[_fresh(ids, state)[of]]), minlength=1 << COUNTER_BITS)
+        state["counts"] = state.get("counts", 0) + counts
         bits = [bit_sketch(s) if len(s) else None for s in np.split(shingles, np.cumsum(sizes)[:-1])]
-        return {
-            "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "n_shingles": pa.array(sizes), "need": pa.array(need),
-            "set_id": pa.array(_signature(shingles, sizes)), "bits": pa.array(bits, pa.binary()),
-        }
+        return rows(
+            len(sizes), doc_id=part.column("doc_id"), text_hash=part.column("text_hash"), n_shingles=pa.array(sizes), need=pa.array(need),
+            set_id=pa.array(ids), bits=pa.array(bits, pa.binary()),
+        )
+
+    def count(state):
+        parts = np.minimum(state["counts"], 2**32 - 1).astype(np.uint32).reshape(COUNTER_PARTS, -1)
+        return rows(COUNTER_PARTS, part=pa.array(np.arange(COUNTER_PARTS, dtype=np.int32)), counts=pa.array([p.tobytes() for p in parts], pa.binary()))
+
+    schema = "doc_id long, text_hash long, n_shingles long, need long, set_id long, bits binary, part int, counts binary"
+    described = stored(_map_sets(docs, width, describe, schema, ("doc_id", "text_hash"), count), "shingle-sets")
+    rarity = cell_rarity(described.where("part is not null").select("part", "counts"))
+    described = described.where("part is null").drop("part", "counts")
 
     def keys(shingles, sizes, part, state):
         ids = _signature(shingles, sizes)
-        seen = state.setdefault("seen", set())  # a task sends a set once, as long as it can remember it
-        if len(seen) > 1 << 20:
-            seen.clear()
-        fresh = np.array([not (i in seen or seen.add(i)) for i in ids.tolist()])
-        found, of, _ = sketches.cells(shingles, sizes)
-        keep = fresh[of]
+        found, of, _ = sketches.cells(shingles, sizes, rarity)
+        keep = _fresh(ids, state)[of]
         return {"key": pa.array(found[keep].view(np.int64)), "set_id": pa.array(ids[of[keep]])}
 
-    described = stored(
-        _map_sets(docs, width, describe, "doc_id long, text_hash long, n_shingles long, need long, set_id long, bits binary", ("doc_id", "text_hash")), "shingle-sets"
-    )
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("size"), F.first("need").alias("need"), F.first("bits").alias("bits")
     )

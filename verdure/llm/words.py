@@ -8,6 +8,7 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[0x41:0x5B] += 32
+_PLACES = 64  #: letters of a word whose hashes are looked up
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -18,6 +19,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _letter_hash(letter: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return mix(_LOWER[letter] + np.uint64(1) + (place.astype(np.uint64) << np.uint64(8)))
+
+
+_LETTERS = _letter_hash(np.tile(np.arange(256), _PLACES), np.repeat(np.arange(_PLACES), 256))
+_LETTERS.reshape(_PLACES, 256)[:, _SPACES] = 0
+
+
+def sort_runs(values: np.ndarray, lengths: np.ndarray) -> None:
+    """Sort each run of ``values`` in place."""
+    end = 0
+    for length in lengths.tolist():
+        values[end : end + length].sort()
+        end += length
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, with A-Z lower-cased, and each word's text.
 
@@ -33,11 +50,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(solid & (edge[:-1] | np.append(True, ~solid[:-1])))
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    data, solid = data[starts[0] :], solid[starts[0] :]
-    place = np.arange(len(data)) - np.repeat(starts - starts[0], np.diff(np.append(starts - starts[0], len(data))))
+    data, starts_here = data[starts[0] :], starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts_here, np.diff(np.append(starts_here, len(data))))
+    letters = _LETTERS[(np.minimum(place, _PLACES - 1) << 8) + data]
+    late = np.flatnonzero(place >= _PLACES)
+    if len(late):
+        letters[late] = np.where(_SPACES[data[late]], np.uint64(0), _letter_hash(data[late], place[late]))
     with np.errstate(over="ignore"):
-        letters = mix(_LOWER[data] + np.uint64(1) + (place.astype(np.uint64) << np.uint64(8)))
-        hashes = mix(np.add.reduceat(np.where(solid, letters, np.uint64(0)), starts - starts[0]))
+        hashes = mix(np.add.reduceat(letters, starts_here))
     text = np.searchsorted(bounds - bounds[0], starts, "right") - 1
     return hashes, text
 
@@ -59,7 +79,6 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
     with np.errstate(over="ignore"):
         for k in range(width):
             made = mix(made * np.uint64(0x9E3779B97F4A7C15) + np.where(k < left, padded[at + k], np.uint64(k + 1)))
-    order = np.lexsort((made, owner))
-    made, owner = made[order], owner[order]
+    sort_runs(made, count)
     new = np.append(True, (made[1:] != made[:-1]) | (owner[1:] != owner[:-1])) if len(made) else np.zeros(0, bool)
     return made[new], np.bincount(owner[new], minlength=n)

@@ -215,11 +215,12 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
         F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("size"), F.first("need").alias("need"), F.first("bits").alias("bits")
     )
     cells = _map_sets(docs, width, keys, "key long, set_id long").repartition("key").sortWithinPartitions("key", "set_id")
-    shared = stored(cells.mapInArrow(_shared_cells, "key long, set_id long, hub long"), "shared-cells")
+    shared = stored(cells.mapInArrow(_shared_cells, "key long, set_id long"), "shared-cells")
 
     # a set that shares fewer cells than any similar pair must has no links
     likely = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("cells")).join(sets, "set_id").where("cells >= need").drop("cells", "need")
     likely = stored(likely, "similar-sets")
+    shared = _telling_cells(shared, likely)
     wanted = likely.select("text_hash").distinct()
     texts = docs.select("text", "text_hash").join(wanted, "text_hash", "left_semi")
 
@@ -254,6 +255,18 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     return named.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def _telling_cells(shared: DataFrame, likely: DataFrame) -> DataFrame:
+    """Of the cells that the same likely sets share, one, with the first of these sets as ``hub``.
+
+    Similar sets have most cells in common; further cells with the same sets would bring the same pairs.
+    """
+    members = shared.join(likely.select("set_id"), "set_id", "left_semi")
+    digests = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"digest_{seed}") for seed in (0, 1)]
+    cells = members.groupBy("key").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("sets"), *digests).where("sets > 1")
+    chosen = cells.groupBy("hub", "sets", "digest_0", "digest_1").agg(F.min("key").alias("key")).select("key", "hub")
+    return stored(members.join(chosen, "key"), "telling-cells")
+
+
 def _open_pairs(shared: DataFrame, likely: DataFrame, groups: DataFrame, sketches: ParitySketches, nearest: bool) -> DataFrame:
     """Possible links between sets of different groups that share a cell; cells with many sets are compared in blocks."""
     members = shared.select("key", "set_id").join(likely.select("set_id"), "set_id", "left_semi")
@@ -270,31 +283,20 @@ def _open_pairs(shared: DataFrame, likely: DataFrame, groups: DataFrame, sketche
 
 
 def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and set, those whose key several sets have, with the key's first set as ``hub``."""
-    held: tuple[int, int] | None = None  # a key's first row, until a second set comes
-    last: tuple[int, int, int] | None = None  # key, hub, set
+    """Of rows sorted by key and set, those whose key several sets have, once each."""
+    key, of, sent = np.zeros(0, np.int64), np.zeros(0, np.int64), False  # the last row, and whether it went out
     for batch in batches:
-        key, of = (batch.column(c).to_numpy() for c in ("key", "set_id"))
-        if held:
-            key, of = np.append(held[0], key), np.append(held[1], of)
-        elif last:
-            key, of = np.append(last[0], key), np.append(last[2], of)
+        key, of = (np.append(old, batch.column(c).to_numpy()) for old, c in ((key, "key"), (of, "set_id")))
+        new = np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1])) if len(key) else np.zeros(0, bool)
+        key, of = key[new], of[new]
         if not len(key):
             continue
-        new = np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1]))
-        key, of = key[new], of[new]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        runs = np.diff(np.append(starts, len(key)))
-        hub = np.repeat(of[starts], runs)
-        many = np.repeat(runs > 1, runs)
-        if last and not held:  # the first row went out before
-            first = key == last[0]
-            hub[first], many[first] = last[1], True
-            many[0] = False
-        single = runs[-1] == 1 and not (last and not held and len(runs) == 1)
-        held = (int(key[-1]), int(of[-1])) if single else None
-        last = None if single else (int(key[-1]), int(hub[-1]), int(of[-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (key, of, hub)], ["key", "set_id", "hub"])
+        same = key[1:] == key[:-1]
+        many = np.append(False, same) | np.append(same, False)
+        last = bool(many[-1]) or (sent and len(key) == 1)
+        many[0] &= not sent
+        yield pa.RecordBatch.from_arrays([pa.array(key[many]), pa.array(of[many])], ["key", "set_id"])
+        key, of, sent = key[-1:], of[-1:], last
 
 
 def _words(bits: bytes) -> np.ndarray:

@@ -125,6 +125,16 @@ def test_relationships_report_orphans(spark):
     assert [(r["value"], r["n_rows"]) for r in got] == [("p9", 2)]
 
 
+def test_relationships_keep_columns_and_parents_apart(spark):
+    child = spark.createDataFrame([("a", "b"), ("b", "b"), ("b", None)], "x string, y string")
+    tables = {"child": q.Checked(child, ("x",)), "one": q.Checked(spark.createDataFrame([("a",)], "id string"), ("id",))}
+    tables["two"] = q.Checked(spark.createDataFrame([("b",), ("b",), (None,)], "id string"), ("id",))
+    specs = [("child", "x", "one", "id"), ("child", "y", "two", "id"), ("child", "x", "two", "id"), ("one", "id", "two", "id")]
+    got = sorted(tuple(r) for r in q.relationships(tables, specs).collect())
+    assert got == [("child", "x", "a", 1), ("child", "x", "b", 2), ("one", "id", "a", 1)]
+    assert q.relationships(tables, []).count() == 0
+
+
 @pytest.mark.parametrize("days,status", [(30, "pass"), (31, "warn"), (181, "error")])
 def test_freshness_grades(spark, days, status):
     as_of = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)

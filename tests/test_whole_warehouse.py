@@ -66,3 +66,24 @@ def test_refreshes_with_nothing_new_commit_nothing(spark, small_dir):
     shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses, late_addresses=True)
     refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, shipping, shipping_before)
     assert (ship.version(), fact.version()) == before
+
+
+def test_mart_report_finds_each_kind_of_fault(spark):
+    sales = spark.createDataFrame([("p1", -1), ("p1", 2), (None, None), (None, 0)], "product_id string, web_visits bigint")
+    budget = spark.createDataFrame([("p1", -5)], "product_id string, budget bigint")
+    got = {r["check_name"]: (r["failures"], r["status"]) for r in checks.mart_report({"product_sales": sales, "budget_vs_sales": budget}).collect()}
+    assert got == {
+        "not_null__product_sales__product_id": (2, "fail"),
+        "not_null__product_sales__web_visits": (1, "fail"),
+        "no_negatives__product_sales__web_visits": (1, "fail"),
+        "unique__product_sales__product_id": (1, "fail"),
+        "not_null__budget_vs_sales__product_id": (0, "pass"),
+        "not_null__budget_vs_sales__budget": (0, "pass"),
+    }
+
+
+def test_mart_check_report_covers_the_stored_tables(spark, small_dir):
+    report = jobs.mart_check_report(spark, small_dir)
+    assert report.count() == report.select("check_name").distinct().count() == 135
+    assert {r["table_name"] for r in report.select("table_name").distinct().collect()} == set(checks.MART_UNIQUE)
+    assert spark.table("user_order_totals").count() == jobs.user_order_totals(spark, small_dir).count()

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from verdure.operators import quality as q
 from verdure.operators.quality import Checked
@@ -45,6 +48,33 @@ NULL_ALLOWED = {("stage_events", "product_id"), ("stage_events", "order_id"), ("
 NOT_NULL_TABLES = ("stage_addresses", "stage_users", "stage_orders", "stage_order_items", "stage_products", "stage_events")
 
 
+# The dimension, fact, intermediates and marts, with the columns whose values must be unique.
+MART_UNIQUE = {
+    "shipping_dimension": ("shipping_id", "order_id"),
+    "purchase_fact": ("event_id",),
+    "order_product_demand": (),
+    "user_event_counts": (),
+    "user_order_totals": (),
+    "budget_vs_sales": (),
+    "user_purchases": (),
+    "user_web_analytics": ("user_id",),
+    "product_sales": ("product_id",),
+    "session_summary": ("session_id",),
+}
+# An order under way has no delivery yet; a product may have left the catalogue.
+MART_NULL_ALLOWED = {
+    ("shipping_dimension", "estimated_delivery_at_utc"),
+    ("shipping_dimension", "delivered_at_utc"),
+    ("purchase_fact", "estimated_delivery_at_utc"),
+    ("purchase_fact", "delivered_at_utc"),
+    ("purchase_fact", "days_to_deliver"),
+    ("order_product_demand", "product_name"),
+}
+# Numbers that are no amounts, and a table without sign checks.
+SIGN_UNCHECKED = {"shipped_zipcode", "days_to_deliver", "order_month", "order_year"}
+SIGN_UNCHECKED_TABLE = "budget_vs_sales"
+
+
 def checked_tables(s: Staged, fact: DataFrame | None = None) -> dict[str, Checked]:
     """Staged tables, the lookups, the raw logs and the fact, with their keys."""
     frames = {
@@ -148,6 +178,41 @@ def full_report(spark: SparkSession, tables: Mapping[str, Checked], raw_budget:
     return q.check_report(spark, violations, budget_freshness(raw_budget, as_of))
 
 
+def mart_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check of the given tables of :data:`MART_UNIQUE`, passing ones included.
+
+    Columns must not be NULL and amounts not negative (all counted in one pass
+    per table), and unique columns must not repeat a non-NULL value.
+    ``failures`` counts rows, or for unique columns the repeated values.
+    """
+    counts = []
+    for table, df in tables.items():
+        found = []
+        for field in df.schema:
+            column = F.col(field.name)
+            if (table, field.name) not in MART_NULL_ALLOWED:
+                found.append(("not_null", field.name, F.count_if(column.isNull())))
+            if isinstance(field.dataType, NumericType) and table != SIGN_UNCHECKED_TABLE and field.name not in SIGN_UNCHECKED:
+                found.append(("no_negatives", field.name, F.count_if(column < 0)))
+        rows = [F.struct(F.lit(kind).alias("check_type"), F.lit(name).alias("column_name"), n.alias("failures")) for kind, name, n in found]
+        counts.append(df.agg(F.array(*rows).alias("checks")).select(F.lit(table).alias("table_name"), F.inline("checks")))
+        for name in MART_UNIQUE[table]:
+            repeated = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n_rows"))
+            counts.append(
+                repeated.agg(F.count_if(F.col("n_rows") > 1).alias("failures")).select(
+                    F.lit(table).alias("table_name"), F.lit("unique").alias("check_type"), F.lit(name).alias("column_name"), "failures"
+                )
+            )
+    return reduce(DataFrame.unionByName, counts).select(
+        F.concat_ws("__", "check_type", "table_name", "column_name").alias("check_name"),
+        "check_type",
+        "table_name",
+        "column_name",
+        "failures",
+        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    )
+
+
 class ChecksFailed(RuntimeError):
     """Raised by a check run asked to fail when a check does not pass."""
 

@@ -16,7 +16,7 @@ from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
 from verdure.sources import csv, store
 from verdure.sources.schemas import raw_schema
-from verdure.sources.tables import read_table, write_table
+from verdure.sources.tables import publish_view, read_table, write_table
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -384,6 +384,23 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None) -
     return wh.build(spark, folder, root or new_run_folder(spark, "warehouse"))
 
 
+def mart_check_report(spark: SparkSession, folder: str, root: str | None = None, fail_on_error: bool = False) -> DataFrame:
+    """Build the warehouse, check its dimension, fact and marts, and store the report (optionally failing the run).
+
+    The intermediate models can be queried afterwards as views under their names.
+    """
+    root = root or new_run_folder(spark, "mart_checks")
+    wh.build(spark, folder, root, run_checks=False)
+    stored = wh.Warehouse(spark, root)
+    tables = {name: stored.read(name) for name in checks.MART_UNIQUE}
+    for name in ("order_product_demand", "user_event_counts", "user_order_totals"):
+        publish_view(tables[name], name)
+    report = stored.put("mart_check_report", checks.mart_report(tables))
+    if fail_on_error:
+        checks.assert_passing(report)
+    return report
+
+
 # CSV -------------------------------------------------------------------------
 
 def export_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

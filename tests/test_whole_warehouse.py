@@ -8,6 +8,7 @@ from tests.compare import duck
 from verdure.plans import checks, jobs, warehouse
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
+from verdure.sources.schemas import RAW_DDL
 
 
 def test_check_report_counts_each_checks_violations(spark, small_dir):
@@ -30,9 +31,13 @@ def test_replay_ends_where_a_full_build_does(spark, small_dir):
     replayed = f"{new_run_folder(spark, 'replay_test')}/warehouse"
     log = warehouse.replay(spark, small_dir, replayed, step_months=12)
     assert log.select("loaded_through").distinct().count() >= 2
+    _assert_equals_full_build(spark, small_dir, replayed)
+
+
+def _assert_equals_full_build(spark, raw, replayed):
     built = f"{new_run_folder(spark, 'build_test')}/warehouse"
-    warehouse.build(spark, small_dir, built, run_checks=False)
-    warehouse.build_histories(spark, small_dir, built)
+    warehouse.build(spark, raw, built, run_checks=False)
+    warehouse.build_histories(spark, raw, built)
     a, b = warehouse.Warehouse(spark, replayed), warehouse.Warehouse(spark, built)
     for name in (*warehouse.BUILT, *warehouse.HISTORIES):
         if name in ("stage_promos", "calendar_dimension"):
@@ -41,6 +46,26 @@ def test_replay_ends_where_a_full_build_does(spark, small_dir):
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
 
 
+def test_replay_runs_every_landing_day(spark, small_dir):
+    s = Staged(spark, small_dir)
+    raw = {name: s.raw(name) for name in RAW_DDL}
+    order = "order_id = '3a0de17c-a4e8-4107-ae7d-1b07a59627b0'"  # its address arrives after it, and changes later
+    orders = raw["shop_orders"].where(order)
+    raw |= {"shop_orders": orders, "order_items": raw["order_items"].where(order), "budget": raw["budget"].where("false")}
+    raw["addresses"] = raw["addresses"].join(orders.select("address_id"), "address_id", "left_semi").select(raw["addresses"].columns)
+    raw["users"] = raw["users"].join(orders.select("user_id"), "user_id", "left_semi").select(raw["users"].columns)
+    sessions = raw["web_events"].where(order).select("session_id")
+    raw["web_events"] = raw["web_events"].join(sessions, "session_id", "left_semi").select(raw["web_events"].columns)
+    days = set()
+    for name in ("addresses", "users", "shop_orders", "order_items", "budget", "web_events"):
+        days |= {r[0] for r in raw[name].select(F.to_date("_fivetran_synced")).distinct().collect()}
+    replayed = f"{new_run_folder(spark, 'daily_replay_test')}/warehouse"
+    log = warehouse.replay(spark, raw, replayed)
+    assert {r[0] for r in log.select(F.to_date("loaded_through")).distinct().collect()} == days
+    assert log.count() == len(days) * len({*warehouse.BUILT, *warehouse.HISTORIES})
+    _assert_equals_full_build(spark, raw, replayed)
+
+
 def test_stage_promos_keys_names_and_default_row(spark, small_dir):
     got = jobs.stage_promos(spark, small_dir).drop("date_load_utc")
     expected = duck(small_dir).sql(

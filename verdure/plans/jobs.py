@@ -430,8 +430,8 @@ def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Replay the change logs load period by load period; row counts after each period."""
-    return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse", step_months=12)
+    """Replay the change logs day by day; row counts after each day on which rows landed."""
+    return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse")
 
 
 def inventory_cover(spark: SparkSession, folder: str) -> DataFrame:

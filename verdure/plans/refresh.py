@@ -92,24 +92,17 @@ def refresh_shipping(
     The mark is the target's greatest ``order_data_load_utc``. Touched orders
     are recomputed over the full staged tables (an address change alone
     touches nothing) and replace their rows; an order keeps one row even when
-    its tracking id changed. With ``late_addresses``, orders that were missing
-    only for want of an address are added once it arrives.
+    its tracking id changed. With ``late_addresses``, orders whose address
+    arrived or changed after the mark are touched too.
     """
     target = table.current()
     if target is None:
         return table.commit(core.shipping_dimension(orders, items, addresses))
     mark = target.agg(F.max("order_data_load_utc")).first()[0]
-    # Orders missing from the dimension whose address has only now arrived
-    # become complete; an address change of an order already present does not
-    # touch it.
-    completed = (
-        orders.join(target.select("order_id"), "order_id", "left_anti")
-        .join(addresses.where(F.col("date_load_utc") > F.lit(mark).cast("timestamp_ntz")).select("address_id"), "address_id", "left_semi")
-        .select("order_id")
-    )
     touched = touched_orders(orders, items, mark)
     if late_addresses:
-        touched = touched.unionByName(completed).distinct()
+        late = addresses.where(F.col("date_load_utc") > F.lit(mark).cast("timestamp_ntz")).select("address_id")
+        touched = touched.unionByName(orders.join(late, "address_id", "left_semi").select("order_id")).distinct()
     if touched.isEmpty():
         return target
     o = orders.join(touched, "order_id", "left_semi")

@@ -9,7 +9,7 @@ the previous versions current, so rerunning it is always safe.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Set
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -95,23 +95,43 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
 
-def _marts(w: Warehouse) -> None:
-    """Rebuild the intermediates and marts from the stored staged tables, dimension and fact."""
-    orders, items, products = w.read("stage_orders"), w.read("stage_order_items"), w.read("stage_products")
-    events, users, promos = w.read("stage_events"), w.read("stage_users"), w.read("stage_promos")
-    fact = w.read("purchase_fact")
-    demand, counts, totals, _ = in_parallel([
-        lambda: w.put("order_product_demand", core.order_product_demand(items, orders, products, w.read("stage_budget"))),
-        lambda: w.put("user_event_counts", core.user_event_counts(events)),
-        lambda: w.put("user_order_totals", core.user_order_totals(orders, promos, users)),
-        lambda: w.put("session_summary", marts.session_summary(events, users)),
-    ])
-    in_parallel([
-        lambda: w.put("budget_vs_sales", marts.budget_vs_sales(fact, demand)),
-        lambda: w.put("user_purchases", marts.user_purchases(totals, fact)),
-        lambda: w.put("user_web_analytics", marts.user_web_analytics(events, counts, totals)),
-        lambda: w.put("product_sales", marts.product_sales(events, fact, demand)),
-    ])
+#: Raw tables whose rows reach each derived table.
+SOURCES = {
+    "shipping_dimension": {"shop_orders", "order_items", "addresses"},
+    "purchase_fact": {"web_events", "shop_orders", "order_items", "addresses", "products"},
+    "order_product_demand": {"shop_orders", "order_items", "products", "budget"},
+    "user_event_counts": {"web_events"},
+    "user_order_totals": {"shop_orders", "promos", "users"},
+    "session_summary": {"web_events", "users"},
+}
+SOURCES |= {
+    "budget_vs_sales": SOURCES["purchase_fact"] | SOURCES["order_product_demand"],
+    "user_purchases": SOURCES["purchase_fact"] | SOURCES["user_order_totals"],
+    "user_web_analytics": SOURCES["user_event_counts"] | SOURCES["user_order_totals"],
+    "product_sales": SOURCES["purchase_fact"] | SOURCES["order_product_demand"],
+}
+
+
+def _marts(w: Warehouse, landed: Set[str] = frozenset(RAW_DDL)) -> None:
+    """Rebuild the intermediates and marts that rows of the ``landed`` raw tables reach, from the stored
+    staged tables, dimension and fact."""
+    read = w.read
+    intermediates = {
+        "order_product_demand": lambda: core.order_product_demand(
+            read("stage_order_items"), read("stage_orders"), read("stage_products"), read("stage_budget")
+        ),
+        "user_event_counts": lambda: core.user_event_counts(read("stage_events")),
+        "user_order_totals": lambda: core.user_order_totals(read("stage_orders"), read("stage_promos"), read("stage_users")),
+        "session_summary": lambda: marts.session_summary(read("stage_events"), read("stage_users")),
+    }
+    final = {
+        "budget_vs_sales": lambda: marts.budget_vs_sales(read("purchase_fact"), read("order_product_demand")),
+        "user_purchases": lambda: marts.user_purchases(read("user_order_totals"), read("purchase_fact")),
+        "user_web_analytics": lambda: marts.user_web_analytics(read("stage_events"), read("user_event_counts"), read("user_order_totals")),
+        "product_sales": lambda: marts.product_sales(read("stage_events"), read("purchase_fact"), read("order_product_demand")),
+    }
+    for models in (intermediates, final):
+        in_parallel([lambda n=name, f=model: w.put(n, f()) for name, model in models.items() if SOURCES[name] & landed])
 
 
 def _stored_checks(spark: SparkSession, w: Warehouse, raw_budget: DataFrame, raw: Staged, as_of=None) -> DataFrame:
@@ -193,6 +213,16 @@ def daily_refresh(
     the check report. Every step commits a new version only when it is done,
     so a run stopped anywhere can simply be run again.
     """
+    return _refresh(spark, raw, root, as_of, run_checks).manifest((*BUILT, *HISTORIES))
+
+
+def _refresh(
+    spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as_of=None, run_checks: bool = True, landed: Set[str] = frozenset(RAW_DDL)
+) -> Warehouse:
+    """The cycle of :func:`daily_refresh`, for the tables that rows of the ``landed`` raw tables reach.
+
+    Leave out a raw table only if a finished run has taken in all its rows.
+    """
     s = Staged(spark, raw, as_of)
     w = Warehouse(spark, root)
     for name in (*BUILT, *HISTORIES):
@@ -200,30 +230,37 @@ def daily_refresh(
     steps = [
         lambda n=name, f=stage, r=raw_name, k=keys: refresh.incremental_load(w.table(n), s.raw(r), f, k)
         for name, (stage, raw_name, keys) in STAGED.items()
-    ]
-    steps += [
-        lambda: refresh.append_increment(f"{root}/order_lines_log", s.raw("order_items"), order_lines),
-        lambda: w.put("stage_products", s.products),
-        lambda: w.put("stage_promos", s.promos),
-        lambda: w.put("order_status_lookup", s.status_lookup),
-        lambda: w.put("shipping_service_lookup", s.service_lookup),
-        lambda: w.put("calendar_dimension", staging.calendar(spark)),
+        if raw_name in landed
     ]
     steps += [
         lambda n=name, r=raw_name, k=key, c=check: refresh.snapshot_run(w.table(n), s.raw(r), k, c)
         for name, (raw_name, key, check) in HISTORIES.items()
+        if raw_name in landed
     ]
+    if "order_items" in landed:
+        steps.append(lambda: refresh.append_increment(f"{root}/order_lines_log", s.raw("order_items"), order_lines))
+    if "products" in landed:
+        steps.append(lambda: w.put("stage_products", s.products))
+    if "promos" in landed:
+        steps.append(lambda: w.put("stage_promos", s.promos))
+    if "shop_orders" in landed:
+        steps.append(lambda: w.put("order_status_lookup", s.status_lookup))
+        steps.append(lambda: w.put("shipping_service_lookup", s.service_lookup))
+    if landed >= set(RAW_DDL):
+        steps.append(lambda: w.put("calendar_dimension", staging.calendar(spark)))
     in_parallel(steps)
     orders, items = w.read("stage_orders"), w.read("stage_order_items")
-    shipping_before = w.table("shipping_dimension").current()
-    shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"), True)
-    refresh.refresh_purchases(
-        w.table("purchase_fact"), w.read("stage_events"), orders, w.read("stage_products"), items, shipping, shipping_before
-    )
-    _marts(w)
+    shipping_before = shipping = w.table("shipping_dimension").current()
+    if SOURCES["shipping_dimension"] & landed:
+        shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"), True)
+    if SOURCES["purchase_fact"] & landed:
+        refresh.refresh_purchases(
+            w.table("purchase_fact"), w.read("stage_events"), orders, w.read("stage_products"), items, shipping, shipping_before
+        )
+    _marts(w, landed)
     if run_checks:
         _stored_checks(spark, w, s.raw("budget"), s, as_of)
-    return w.manifest((*BUILT, *HISTORIES))
+    return w
 
 
 def order_lines(raw_items: DataFrame) -> DataFrame:
@@ -233,47 +270,53 @@ def order_lines(raw_items: DataFrame) -> DataFrame:
     )
 
 
-def replay(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, step_months: int = 3) -> DataFrame:
+def replay(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, step_months: int | None = None) -> DataFrame:
     """Rebuild the warehouse and its histories by replaying the loads in order.
 
-    Loads are replayed period by period (``step_months`` calendar months, cut
-    at UTC midnight): the first period is a full build, each later one a
-    :func:`daily_refresh` over the rows landed so far. Snapshots run per UTC
-    day inside each period and incremental loads merge by key, so the end
-    state is the same for any step; a larger step only means fewer runs.
-    Returns ``loaded_through, table_name, row_count`` after every period, as
-    stored while replaying.
+    Every UTC day on which rows landed is a run of its own, or, with
+    ``step_months``, every period of so many calendar months. The first run is a
+    full build, each later one the cycle of :func:`daily_refresh` over the rows
+    landed so far, limited to the tables that the run's new rows reach. Snapshots
+    are day-exact and incremental loads merge by key, so the end state is the
+    same for any step. Returns ``loaded_through, table_name, row_count`` after
+    every run, as stored while replaying.
     """
     s = Staged(spark, raw)
     frames = {name: s.raw(name) for name in RAW_DDL}
-    loads = frames["web_events"].select("_fivetran_synced")
-    for name in ("addresses", "users", "shop_orders", "order_items", "budget"):
-        loads = loads.unionByName(frames[name].select("_fivetran_synced"))
-    lo, hi = loads.agg(F.min(F.unix_micros("_fivetran_synced")), F.max(F.unix_micros("_fivetran_synced"))).first()
-    if lo is None:
+    logs = ("web_events", "addresses", "users", "shop_orders", "order_items", "budget")
+    day = F.to_date(utc_wall_clock("_fivetran_synced")).alias("day")
+    loads = reduce(DataFrame.unionByName, [frames[name].select(day, F.lit(name).alias("name")).distinct() for name in logs])
+    runs: dict[dt.datetime, set[str]] = {}  # the raw tables with new rows before each bound
+    cut = None
+    for landed_on, name in loads.where("day IS NOT NULL").orderBy("day").collect():  # a row per table and day
+        start = dt.datetime.combine(landed_on, dt.time(), dt.timezone.utc)
+        if step_months is None:
+            cut = start + dt.timedelta(days=1)
+        else:
+            cut = cut or start.replace(day=1)
+            while cut <= start:
+                month = cut.month - 1 + step_months
+                cut = cut.replace(year=cut.year + month // 12, month=month % 12 + 1)
+                runs[cut] = set()
+        runs.setdefault(cut, set()).add(name)
+    if not runs:
         raise ValueError("no landed rows to replay")
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    first, last = epoch + dt.timedelta(microseconds=lo), epoch + dt.timedelta(microseconds=hi)
-    bounds = []
-    cut = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
-    while cut <= last:
-        month = cut.month - 1 + step_months
-        cut = cut.replace(year=cut.year + month // 12, month=month % 12 + 1)
-        bounds.append(cut)
-    log = f"{root}/_replay_log"
-    for i, bound in enumerate(bounds):
-        upto = {
-            name: df if name in ("products", "promos", "weather_responses") else df.where(F.col("_fivetran_synced") < F.lit(bound))
-            for name, df in frames.items()
-        }
+    log, w = f"{root}/_replay_log", Warehouse(spark, root)
+    versions: dict[str, int | None] = {}
+    counts: dict[str, int] = {}
+    for i, (bound, landed) in enumerate(runs.items()):
+        upto = {name: df.where(F.col("_fivetran_synced") < F.lit(bound)) if name in logs else df for name, df in frames.items()}
         if i == 0:
             build(spark, upto, root, run_checks=False)
             build_histories(spark, upto, root)
-            manifest = Warehouse(spark, root).manifest((*BUILT, *HISTORIES))
+            refresh.append_increment(f"{root}/order_lines_log", upto["order_items"], order_lines)
         else:
-            manifest = daily_refresh(spark, upto, root, run_checks=i == len(bounds) - 1)
+            _refresh(spark, upto, root, run_checks=i == len(runs) - 1, landed=landed)
+        now = {name: w.table(name).version() for name in (*BUILT, *HISTORIES)}
+        if changed := [name for name in now if now[name] != versions.get(name)]:
+            counts |= {r["table_name"]: r["row_count"] for r in w.manifest(changed).collect()}
+        versions = now
         through = (bound - dt.timedelta(microseconds=1)).replace(tzinfo=None)
-        manifest.withColumn("loaded_through", F.lit(through)).select("loaded_through", "table_name", "row_count").write.mode(
-            "append"
-        ).parquet(log)
+        entry = spark.createDataFrame(list(counts.items()), "table_name string, row_count long").coalesce(1)
+        entry.select(F.lit(through).alias("loaded_through"), "table_name", "row_count").write.mode("append").parquet(log)
     return spark.read.parquet(log)

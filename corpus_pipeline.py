@@ -14,11 +14,17 @@ from verdure.llm import exact_dedup, jaccard, language, packing, quality
 from verdure.llm.common import stored, table
 from verdure.llm.queries import KEEP_FROM, SEQUENCE_TOKENS, vocabulary
 
+ROW = "_row_key"
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; a null id matches a null id."""
-    chosen = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own for every row, stored so that it stays the same:
+    ids can be missing, and a load delivered twice repeats them."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, without the key."""
+    return rows.join(keys, ROW, "left_semi").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,12 +41,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents with equal text."""
-    return _only(docs, exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark)).where("kept"))
+    rows = _keyed(docs)
+    found = exact_dedup.deduplicate(rows, exact_dedup.DigestIndex(spark), id_col=ROW, first_by="doc_id")
+    return _only(rows, found.where("kept").select(F.col("doc_id").alias(ROW)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    return _only(docs, jaccard.similar_documents(docs).where("doc_id <=> component_id"))
+    rows = _keyed(docs)
+    groups = jaccard.similar_documents(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    return _only(rows, groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(ROW))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -209,3 +209,17 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         docs = stage(spark, docs, small_dir)
         assert docs.columns == columns
     assert 0 < docs.count() < spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
+    import corpus_pipeline
+
+    # made up for the test: a load delivered twice, an id used for two texts, and rows without an id
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("fern", "moss", "palm", "reed")]
+    rows = [(7, texts[0]), (7, texts[0]), (7, texts[1]), (3, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = sorted([(7, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[3])], key=lambda r: r[1])
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == expected

@@ -53,12 +53,14 @@ class DigestIndex:
         fresh.repartition(self.buckets, "digest").write.insertInto(self.name)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate(
+    docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text", first_by: str | None = None
+) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal if they are identical without white space; null counts as
     empty. Of equal texts in ``docs`` the longest original stays (most code
-    points), then the smallest id. A text that the index already holds keeps
+    points), then the smallest ``first_by`` if given, then the smallest id. A text that the index already holds keeps
     the index's document, so all its new copies go. ``group_size`` counts this
     batch. Rows with the same id and text are counted singly; all are reported.
     """
@@ -68,11 +70,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
             F.col(id_col).cast("long").alias("doc_id"),
             text_digest(text).alias("text_sha256"),
             F.coalesce(F.char_length(text), F.lit(0)).alias("_length"),
+            F.col(first_by or id_col).alias("_order"),
         ),
         "digests",
     )
     groups = batch.groupBy("text_sha256").agg(
-        F.min(F.struct(-F.col("_length"), "doc_id"))["doc_id"].alias("_first"), F.count(F.lit(1)).alias("group_size")
+        F.min(F.struct(-F.col("_length"), "_order", "doc_id"))["doc_id"].alias("_first"), F.count(F.lit(1)).alias("group_size")
     )
     index.add(groups.select(F.col("text_sha256").alias("digest"), F.col("_first").alias("keep_id")))
     keepers = groups.join(index.rows().withColumnRenamed("digest", "text_sha256"), "text_sha256")

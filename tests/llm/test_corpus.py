@@ -181,6 +181,17 @@ def test_languages_on_held_out_rows_and_mixtures(spark, mid_dir):
         language.learn_languages(docs, F.lit(False))
 
 
+def test_mixtures_hold_as_many_languages_as_a_text():
+    rng = np.random.default_rng(5)
+    likelihoods = rng.dirichlet(np.full(language.FEATURES, 0.1), 6).astype(np.float32) + 1e-7
+    model = language.LanguageModel(list("abcdef"), likelihoods / likelihoods.sum(1, keepdims=True))
+    own = [[0], [1, 2], [0, 2, 3, 5], [0, 1, 2, 3, 4, 5]]
+    counts = np.array([sum(rng.multinomial(1500, model.likelihoods[i] / model.likelihoods[i].sum(dtype=float)) for i in some) for some in own])
+    shares = model.mixtures(counts)
+    assert [np.flatnonzero(s).tolist() for s in shares] == own
+    assert all(abs(s[some] - 1 / len(some)).max() < 0.05 for s, some in zip(shares, own))
+
+
 def test_quality_on_held_out_rows(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.learn_quality(docs, labels, F.col("doc_id") % 4 != 0)

@@ -50,25 +50,34 @@ class LanguageModel:
             share = share * ((counts / np.maximum(share @ self.likelihoods, 1e-30)) @ self.likelihoods.T) / total
         return share, (counts * np.log(np.maximum(share @ self.likelihoods, 1e-30))).sum(1)
 
-    def mixtures(self, counts: np.ndarray, steps: int = 8, most: int = 3, penalty: float = 8.0) -> np.ndarray:
+    def mixtures(self, counts: np.ndarray, steps: int = 8, penalty: float = 8.0) -> np.ndarray:
         """Each text's language proportions. A further language must raise the
-        log-likelihood by more than ``penalty`` times the log of the text's trigrams."""
+        log-likelihood by more than ``penalty`` times the log of the text's trigrams.
+        Sets grow until no larger one can be better, up to all languages."""
         counts = counts.astype(np.float32)
         n, k = len(counts), len(self.names)
         single = counts @ np.log(self.likelihoods).T
         best = np.zeros((n, k), np.float32)
         best[np.arange(n), single.argmax(1)] = 1
         value = single.max(1)
-        price = penalty * np.log1p(counts.sum(1))
-        full, _ = self._fit(counts, np.full((n, k), 1 / k, np.float32), steps)
+        total = counts.sum(1)
+        price = penalty * np.log1p(total)
+        full, likelihood = self._fit(counts, np.full((n, k), 1 / k, np.float32), steps)
+        # the log-likelihood is concave, so its slopes at any proportions bound it for all others
+        slopes = (counts / np.maximum(full @ self.likelihoods, 1e-30)) @ self.likelihoods.T
+        bound = likelihood + total * np.log(np.maximum(slopes.max(1) / np.maximum(total, 1), 1))
         order = np.argsort(-full, 1)
-        for size in range(2, min(most, k) + 1):
-            start = np.zeros((n, k), np.float32)
-            np.put_along_axis(start, order[:, :size], 1 / size, 1)
-            share, likelihood = self._fit(counts, start, steps)
-            better = likelihood - price * (size - 1) > value
-            value = np.where(better, likelihood - price * (size - 1), value)
-            best[better] = share[better]
+        for size in range(2, k + 1):
+            rest = np.flatnonzero(bound - price * (size - 1) > value)
+            if not len(rest):
+                break
+            start = np.zeros((len(rest), k), np.float32)
+            np.put_along_axis(start, order[rest, :size], 1 / size, 1)
+            share, likelihood = self._fit(counts[rest], start, steps)
+            likelihood = likelihood - price[rest] * (size - 1)
+            better = likelihood > value[rest]
+            value[rest[better]] = likelihood[better]
+            best[rest[better]] = share[better]
         return best
 
 

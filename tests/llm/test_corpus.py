@@ -211,6 +211,16 @@ def test_main_text_of_unseen_pages(spark):
     assert [tuple(r) for r in html.extract_main_text(rows, model).orderBy("page_id").collect()] == [(1, "A & b\n\nFirst part.\n\nLast.", 25), (2, "", 0), (3, "", 0)]
 
 
+def test_formulas_and_fallback_text_are_page_text():
+    # made up for the test
+    page = (
+        "<article><p>Mass is <math><mi>m</mi></math> here.<p><object><p>A map of the dunes.</object><noscript>A still picture.</noscript>"
+        "<svg><path d=M0/><text>North</text></svg><video src=a>A film of the tide.<p>The rest.<script>x()</script><textarea>Draft</textarea></article>"
+    )
+    text = " ".join(b.text for b in html.leaf_blocks(page))
+    assert text == "Mass is m here. A map of the dunes. A still picture. North A film of the tide. The rest."
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     import corpus_pipeline
 

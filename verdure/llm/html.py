@@ -25,8 +25,10 @@ BLOCK_TAGS = frozenset(
     "h6 head header hr html label legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead title tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not page text.
-RAW_TAGS = frozenset("iframe math noscript object script style svg template textarea video audio".split())
+#: Elements whose content is not page text. Formulas, drawings and fallback text are.
+RAW_TAGS = frozenset("iframe script style template textarea".split())
+#: Elements whose text stands apart from the words around it.
+APART = frozenset("br text object video audio".split())
 #: A tag that starts closes these open ones, up to the nearest of the tags after the bar.
 CLOSES = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"), "tr": ("tr", "table"),
@@ -88,6 +90,8 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if tag in APART:
+            parts.append(" ")
         if found[1]:
             close((tag,), () if tag in BLOCK_TAGS else BLOCK_TAGS)
             continue
@@ -95,12 +99,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag == "br":
-            parts.append(" ")
         if tag in BLOCK_TAGS:
             flush()
             if tag in CLOSES_P:
-                close(("p",), ("table", "button"))
+                close(("p",), ("table", "button", "object"))
             if tag in CLOSES:
                 close(*(names.split() for names in CLOSES[tag]))
         if tag not in VOID_TAGS:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdure.llm import bpe, exact_dedup, html, jaccard, labelled_pages, language, neighbours, packing, quality, sharding, token_files
+from verdure.llm import (
+    bpe, exact_dedup, filter_audit, html, jaccard, labelled_pages, language, neighbours, packing, quality, sentence_pieces, sharding, token_files,
+)
 from verdure.llm.common import table
 
 SEQUENCE_TOKENS = 2048
@@ -86,3 +88,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every language's documents, in every order."""
+    return filter_audit.audit_filters(filter_audit.filter_failures(table(spark, folder, "documents")), table(spark, folder, "labels"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into sentence pieces and decoded, as digests."""
+    return sentence_pieces.piece_digests(table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))

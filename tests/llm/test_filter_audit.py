@@ -3,6 +3,8 @@ from __future__ import annotations
 import re
 from itertools import permutations
 
+import pytest
+
 from verdure.llm.filter_audit import audit_filters, filter_failures
 from verdure.llm.term_matrix import term_matrix
 
@@ -48,9 +50,10 @@ def test_failures_and_every_order_equal_a_plain_count(spark):
     assert audit_filters(failures.limit(0), labels).count() == 0
 
 
-def test_matrix_entries_are_the_words_counts(spark):
+@pytest.mark.parametrize("bits", [63, 1])  # with one bit, most words share a hash
+def test_matrix_entries_are_the_words_counts(spark, bits):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["b a\tb ", None, "c", "a A"])], "doc_id long, text string").repartition(2)
-    matrix = term_matrix(docs)
+    matrix = term_matrix(docs, bits=bits)
     words = {r["term"]: r["word"] for r in matrix.dictionary.collect()}
     assert sorted(words.values()) == ["A", "a", "b", "c"]
     found = {}

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from verdure.operators.incremental import upsert
 from verdure.sources import csv
 from verdure.sources.store import VersionedTable
 
@@ -52,3 +53,19 @@ def test_versioned_table_switches_only_after_a_full_write(spark, scratch):
     assert t.version() == 2 and t.current().count() == 5
     assert t.mark() == dt.datetime(2021, 1, 1)
     assert t.current().agg(F.max("id")).first()[0] == 4
+
+
+def test_an_update_writes_only_the_parts_of_its_keys(spark, scratch):
+    t = VersionedTable(spark, os.path.join(scratch, "parts"), ["id"], parts=40)
+    t.commit(spark.range(4000).select("id", F.lit(0).alias("v")))
+    before = t.parts()
+    batch = spark.range(3995, 4005).select("id", F.lit(1).alias("v"))
+    now = t.update(batch, lambda stored: upsert(stored, batch, ["id"]))
+    assert 1 <= sum(a != b for a, b in zip(before, t.parts())) <= 10
+    assert now.count() == 4005 and {r["id"] for r in now.where("v = 1").collect()} == set(range(3995, 4005))
+    assert t.at(1).where("v = 1").isEmpty() and t.version() == 2
+    t.update(batch.limit(0), lambda stored: stored)
+    assert t.version() == 2
+    everything = spark.range(5000)
+    assert t.update(everything, lambda stored: stored.limit(0)).count() == 0
+    assert VersionedTable(spark, t.root, ["id"]).current().columns == ["id", "v"]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from tests.rows import event, order, raw, ts
 from verdure.plans import checks, jobs, warehouse
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
@@ -82,14 +86,14 @@ def test_refreshes_with_nothing_new_commit_nothing(spark, small_dir):
 
     s = Staged(spark, small_dir)
     root = new_run_folder(spark, "noop_refresh")
-    ship = VersionedTable(spark, f"{root}/shipping")
-    refresh.refresh_shipping(ship, s.orders, s.items, s.addresses, late_addresses=True)
-    fact = VersionedTable(spark, f"{root}/fact")
+    ship = VersionedTable(spark, f"{root}/shipping", ["order_id"])
+    refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    fact = VersionedTable(spark, f"{root}/fact", ["order_id"])
     refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, ship.current())
     before = (ship.version(), fact.version())
     shipping_before = ship.current()
-    shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses, late_addresses=True)
-    refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, shipping, shipping_before)
+    shipping = refresh.refresh_shipping(ship, s.orders, s.items, s.addresses)
+    refresh.refresh_purchases(fact, s.events, s.orders, s.products, s.items, shipping, shipping_before, s.products)
     assert (ship.version(), fact.version()) == before
 
 
@@ -112,3 +116,45 @@ def test_mart_check_report_covers_the_stored_tables(spark, small_dir):
     assert report.count() == report.select("check_name").distinct().count() == 135
     assert {r["table_name"] for r in report.select("table_name").distinct().collect()} == set(checks.MART_UNIQUE)
     assert spark.table("user_order_totals").count() == jobs.user_order_totals(spark, small_dir).count()
+
+
+def test_a_stopped_refresh_and_a_new_price_reach_the_fact(spark, monkeypatch):
+    from verdure.plans import refresh
+
+    # made up for the test: o1 waits for its address, the price of p1 changes, and p3 is landed late
+    first, later = {"_fivetran_synced": ts("2021-01-11 00:00:00")}, {"_fivetran_synced": ts("2021-02-01 00:00:00")}
+    rows = {
+        "addresses": [dict(address_id="a2", country="US", state="Ohio", address="2 Fern Way", zipcode=2, **first)],
+        "users": [dict(user_id="u1", address_id="a2", **first)],
+        "shop_orders": [order("o1", address_id="a1"), order("o2", address_id="a2")],
+        "order_items": [dict(order_id=o, product_id="p1", quantity=1, **first) for o in ("o1", "o2")],
+        "products": [dict(product_id=p, price=5.0, name=p, inventory=1, **first) for p in ("p1", "p2")],
+        "promos": [dict(promo_id="none", discount=0, status="active", **first)],
+        "budget": [dict(_row=1, product_id="p1", quantity=3, month=dt.date(2021, 1, 31), **first)],
+        "weather_responses": [],
+        "web_events": [
+            event(f"{session}{product}", "add_to_cart", session, product_id=product) for session in ("s1", "s2") for product in ("p1", "p2", "p3")
+        ] + [event("c1", "checkout", "s1", order_id="o1"), event("c2", "checkout", "s2", order_id="o2")],
+    }
+    tables = {name: raw(spark, name, own) for name, own in rows.items()}
+    root = f"{new_run_folder(spark, 'stopped_refresh')}/warehouse"
+    warehouse.build(spark, tables, root, run_checks=False)
+    warehouse.build_histories(spark, tables, root)
+    rows["addresses"].append(dict(address_id="a1", country="US", state="Iowa", address="1 Moss Lane", zipcode=1, **later))
+    rows["products"][0]["price"] = 7.0
+    rows["products"].append(dict(product_id="p3", price=1.0, name="p3", inventory=1, **first))
+    tables = {name: raw(spark, name, own) for name, own in rows.items()}
+
+    def stop(*_args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "refresh_purchases", stop)
+        with pytest.raises(InterruptedError):
+            warehouse.daily_refresh(spark, tables, root, run_checks=False)
+    warehouse.daily_refresh(spark, tables, root, run_checks=False)
+    fact = warehouse.Warehouse(spark, root).read("purchase_fact")
+    assert sorted((r["event_id"], r["order_id"], float(r["price_usd"])) for r in fact.collect()) == [
+        (f"{s}{p}", o, price) for s, o in (("s1", "o1"), ("s2", "o2")) for p, price in (("p1", 7.0), ("p2", 5.0), ("p3", 1.0))
+    ]
+    _assert_equals_full_build(spark, tables, root)

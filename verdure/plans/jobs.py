@@ -358,7 +358,7 @@ def check_report(spark: SparkSession, folder: str, fail_on_error: bool = False)
 # History ---------------------------------------------------------------------
 
 def _history(spark: SparkSession, folder: str, raw: str, key: str, check: str, location: str | None) -> DataFrame:
-    table = store.VersionedTable(spark, location or f"{new_run_folder(spark, raw + '_history')}/history")
+    table = store.VersionedTable(spark, location or f"{new_run_folder(spark, raw + '_history')}/history", [key])
     return refresh.snapshot_run(table, Staged(spark, folder).raw(raw), key, check)
 
 

@@ -9,7 +9,7 @@ previous version in place and a rerun gives the same result).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,8 @@ def incremental_load(
 
     The mark is the target's greatest ``mark_col``; no target (or an empty one)
     loads everything. Within the batch the staging rule picks one row per key;
-    a batch row replaces the target row with its key. A run that finds nothing
-    new leaves the target as it is.
+    a batch row replaces the target row with its key, and only the parts of the
+    table that hold the batch's keys are written. A run that finds nothing new leaves the target as it is.
     """
     target = table.current()
     mark = None if target is None else high_water_mark(target, mark_col)
@@ -43,9 +43,7 @@ def incremental_load(
     if target is None:
         return table.commit(batch)
     require_same_columns(target, batch)
-    if batch.isEmpty():
-        return target
-    return table.commit(upsert(target, batch, keys))
+    return table.update(batch, lambda stored: upsert(stored, batch, keys))
 
 
 def append_increment(
@@ -84,30 +82,25 @@ def touched_orders(orders: DataFrame, items: DataFrame, mark: dt.datetime | None
     )
 
 
-def refresh_shipping(
-    table: VersionedTable, orders: DataFrame, items: DataFrame, addresses: DataFrame, late_addresses: bool = False
-) -> DataFrame:
+def refresh_shipping(table: VersionedTable, orders: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
     """Recompute the shipping dimension for orders touched since its mark.
 
-    The mark is the target's greatest ``order_data_load_utc``. Touched orders
-    are recomputed over the full staged tables (an address change alone
-    touches nothing) and replace their rows; an order keeps one row even when
-    its tracking id changed. With ``late_addresses``, orders whose address
-    arrived or changed after the mark are touched too.
+    The mark is the target's greatest ``order_data_load_utc``. An order is
+    touched when its row, one of its lines or its address loaded later. Touched orders
+    are recomputed over the full staged tables and replace their rows; an order keeps one row even when
+    its tracking id changed, and leaves when it no longer qualifies.
     """
     target = table.current()
     if target is None:
         return table.commit(core.shipping_dimension(orders, items, addresses))
     mark = target.agg(F.max("order_data_load_utc")).first()[0]
     touched = touched_orders(orders, items, mark)
-    if late_addresses:
+    if mark is not None:
         late = addresses.where(F.col("date_load_utc") > F.lit(mark).cast("timestamp_ntz")).select("address_id")
         touched = touched.unionByName(orders.join(late, "address_id", "left_semi").select("order_id")).distinct()
-    if touched.isEmpty():
-        return target
     o = orders.join(touched, "order_id", "left_semi")
     fresh = core.shipping_dimension(o, items.join(touched, "order_id", "left_semi"), addresses)
-    return table.commit(replace_groups(target, fresh, touched, ["order_id"]))
+    return table.update(touched, lambda stored: replace_groups(stored, fresh, touched, ["order_id"]))
 
 
 def _latest_load(*frames: tuple[DataFrame, str]) -> dt.datetime | None:
@@ -116,6 +109,15 @@ def _latest_load(*frames: tuple[DataFrame, str]) -> dt.datetime | None:
     return max(values) if values else None
 
 
+def _changed(now: DataFrame, before: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys that are new, gone, or have another ``value`` than before."""
+    if now is before:
+        return now.select(key).limit(0)
+    a, b = now.select(key, F.col(value).alias("_now"), F.lit(1).alias("_is")), before.select(key, F.col(value).alias("_before"), F.lit(1).alias("_was"))
+    same = F.col("_is").eqNullSafe(F.col("_was")) & F.col("_now").eqNullSafe(F.col("_before"))
+    return a.join(b, key, "full").where(~same).select(key)
+
+
 def refresh_purchases(
     table: VersionedTable,
     events: DataFrame,
@@ -124,42 +126,48 @@ def refresh_purchases(
     items: DataFrame,
     shipping: DataFrame,
     shipping_before: DataFrame | None = None,
+    products_before: DataFrame | None = None,
+    sources: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Recompute the purchase fact for sessions and orders touched since its mark.
 
-    The mark, recorded with each version, is the latest load time of any input
-    row the target was built from. Sessions with an event loaded after it, and
-    orders whose row, lines or shipping row changed after it, are recomputed
+    The mark, recorded with each version, is the latest load time of any event, order
+    or line the target was built from. Touched are the orders of sessions with an event loaded after it,
+    orders whose row or lines loaded after it, orders whose shipping cost changed, and orders of sessions with a
+    cart event of a new or repriced product. They are recomputed
     over all staged data; their fact rows replace the target's rows of the
     same orders. A cart add in one batch and its checkout in the next give one
-    row, and replaying a batch changes nothing. ``shipping_before`` is the
-    dimension as it stood before its own refresh; its new rows (orders just
-    completed by a late line or address) count as changed. Without it, any
-    dimension row whose order has no fact row is treated as new.
+    row, and replaying a batch changes nothing.
+
+    ``shipping_before`` and ``products_before`` are the dimension and the
+    catalogue that the stored fact was built from. Without them, the fact's own prices, and the orders
+    and products it lacks, show what may have changed. ``sources`` is recorded with the new version.
     """
     new_mark = _latest_load((events, "date_load_utc"), (orders, "date_load_utc"), (items, "date_load_utc"))
     target = table.current()
     mark = table.mark()
     if target is None or mark is None:
         # nothing stored, or no record of what it was built from: rebuild in full
-        return table.commit(core.purchase_fact(events, orders, products, shipping), mark=new_mark)
+        return table.commit(core.purchase_fact(events, orders, products, shipping), mark=new_mark, sources=sources)
     m = F.lit(mark).cast("timestamp_ntz")
     sessions = core.session_orders(events)
-    late_sessions = events.where(F.col("date_load_utc") > m).select("session_id").distinct()
-    # A shipping row changed after the mark: its order loaded later, or the
-    # row is new (an order completed by a late address or line).
-    known = target if shipping_before is None else shipping_before
-    new_shipping = shipping.select("order_id").join(known.select("order_id"), "order_id", "left_anti")
-    direct = touched_orders(orders, items, mark).unionByName(
-        shipping.where(F.col("order_data_load_utc") > m).select("order_id")
-    ).unionByName(new_shipping)
+    changed_orders = _changed(
+        shipping, shipping_before if shipping_before is not None else target.select("order_id", F.col("shipping_cost_usd").alias("shipping_cost_per_item_usd")).distinct(),
+        "order_id", "shipping_cost_per_item_usd",
+    )
+    changed_products = _changed(products, products_before if products_before is not None else target.select("product_id", "price_usd").distinct(), "product_id", "price_usd")
+    late_sessions = (
+        events.where(F.col("date_load_utc") > m)
+        .select("session_id")
+        .unionByName(core.cart_events(events).join(changed_products, "product_id", "left_semi").select("session_id"))
+        .distinct()
+    )
+    direct = touched_orders(orders, items, mark).unionByName(changed_orders)
     touched = sessions.join(late_sessions, "session_id", "left_semi").select("order_id").unionByName(direct).distinct()
-    if touched.isEmpty():
-        return target
     touched_sessions = sessions.join(touched, "order_id", "left_semi").select("session_id").distinct()
     ev = events.join(touched_sessions, "session_id", "left_semi")
-    fresh = core.purchase_fact(ev, orders, products, shipping).join(touched, "order_id", "left_semi")
-    return table.commit(replace_groups(target, fresh.select(*target.columns), touched, ["order_id"]), mark=new_mark)
+    fresh = core.purchase_fact(ev, orders, products, shipping).join(touched, "order_id", "left_semi").select(*target.columns)
+    return table.update(touched, lambda stored: replace_groups(stored, fresh, touched, ["order_id"]), mark=new_mark, sources=sources)
 
 
 def _before_day(history: DataFrame, key: str, day: Column, last: dt.date) -> DataFrame:
@@ -195,7 +203,13 @@ def snapshot_run(
     last_day = batch.agg(F.max(day)).first()[0]
     if last_day is None:
         return history if history is not None else table.commit(merge_snapshots(None, batch, key, check_col, load_col))
-    if history is not None and mark is not None:
-        history = _before_day(history, key, day, mark.date())
-    merged = merge_snapshots(history, batch, key, check_col, load_col)
-    return table.commit(merged, mark=dt.datetime.combine(last_day, dt.time()))
+    through_day = dt.datetime.combine(last_day, dt.time())
+    if history is None:
+        return table.commit(merge_snapshots(None, batch, key, check_col, load_col), mark=through_day)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        stored = stored if mark is None else _before_day(stored, key, day, mark.date())
+        return merge_snapshots(stored, batch, key, check_col, load_col).select(*history.columns)
+
+    # every version of the last merged day comes from a row in the batch, so its parts are among these
+    return table.update(batch.select(key).distinct(), merged, mark=through_day)

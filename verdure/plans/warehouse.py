@@ -35,6 +35,14 @@ HISTORIES = {
     "addresses_history": ("addresses", "address_id", "_fivetran_synced"),
     "budget_history": ("budget", "_row", "_fivetran_synced"),
 }
+#: Tables that are refreshed by key, and so stored in parts by it.
+KEYS = (
+    {name: keys for name, (_, _, keys) in STAGED.items()}
+    | {name: [key] for name, (_, key, _) in HISTORIES.items()}
+    | {"shipping_dimension": ["order_id"], "purchase_fact": ["order_id"]}
+)
+#: What the purchase fact takes costs and prices from.
+PRICED_BY = ("shipping_dimension", "stage_products")
 MARTS = (
     "order_product_demand",
     "user_event_counts",
@@ -77,7 +85,7 @@ class Warehouse:
         """The versioned table ``name`` (one handle per table and session, so its state is read once)."""
         key = (id(self.spark), f"{self.root}/{name}")
         if key not in Warehouse._open:
-            Warehouse._open[key] = VersionedTable(self.spark, f"{self.root}/{name}")
+            Warehouse._open[key] = VersionedTable(self.spark, f"{self.root}/{name}", KEYS.get(name, ()))
         return Warehouse._open[key]
 
     def read(self, name: str) -> DataFrame:
@@ -86,8 +94,12 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been built under {self.root}")
         return df
 
-    def put(self, name: str, df: DataFrame, mark: dt.datetime | None = None) -> DataFrame:
-        return self.table(name).commit(df, mark=mark)
+    def put(self, name: str, df: DataFrame, mark: dt.datetime | None = None, sources: Mapping[str, int] | None = None) -> DataFrame:
+        return self.table(name).commit(df, mark=mark, sources=sources)
+
+    def versions(self, *names: str) -> dict[str, int]:
+        """The current versions of some tables."""
+        return {name: self.table(name).version() for name in names}
 
     def manifest(self, names) -> DataFrame:
         """``table_name, row_count`` of the current version of each table."""
@@ -184,6 +196,7 @@ def build(spark: SparkSession, raw: str | Mapping[str, DataFrame], root: str, as
         "purchase_fact",
         core.purchase_fact(w.read("stage_events"), w.read("stage_orders"), w.read("stage_products"), shipping),
         mark=fact_mark,
+        sources=w.versions(*PRICED_BY),
     )
     _marts(w)
     if run_checks:
@@ -250,13 +263,14 @@ def _refresh(
         steps.append(lambda: w.put("calendar_dimension", staging.calendar(spark)))
     in_parallel(steps)
     orders, items = w.read("stage_orders"), w.read("stage_order_items")
-    shipping_before = shipping = w.table("shipping_dimension").current()
+    shipping, fact = w.table("shipping_dimension"), w.table("purchase_fact")
     if SOURCES["shipping_dimension"] & landed:
-        shipping = refresh.refresh_shipping(w.table("shipping_dimension"), orders, items, w.read("stage_addresses"), True)
+        refresh.refresh_shipping(shipping, orders, items, w.read("stage_addresses"))
     if SOURCES["purchase_fact"] & landed:
-        refresh.refresh_purchases(
-            w.table("purchase_fact"), w.read("stage_events"), orders, w.read("stage_products"), items, shipping, shipping_before
-        )
+        # a run may have stopped after storing these tables, so the fact names the versions it was built from
+        before = [w.table(name).at(fact.sources().get(name)) for name in PRICED_BY]
+        products = w.read("stage_products")
+        refresh.refresh_purchases(fact, w.read("stage_events"), orders, products, items, shipping.current(), *before, w.versions(*PRICED_BY))
     _marts(w, landed)
     if run_checks:
         _stored_checks(spark, w, s.raw("budget"), s, as_of)

@@ -6,16 +6,32 @@ to a folder of its own, and only then records it as version ``n`` in a small
 commit log (``<root>/_commits``), itself a Parquet table appended to by Spark.
 Readers take the highest committed version, so a stop part-way through a write
 leaves the previous version current and a rerun simply writes version ``n``.
+
+A table with keys is split into parts by a hash of them. A version that changes
+some keys writes their parts only; the log says in which folder each part lies.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Parts of a table with keys. Choose so many that one is written in a few tasks.
+PARTS = 16
+PART = "stored_part"
+LOG = (
+    "version int, folder string, committed_at timestamp_ntz, mark timestamp_ntz, "
+    "schema string, parts array<string>, sources map<string, int>"
+)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -43,26 +59,45 @@ def require_same_columns(target: DataFrame, batch: DataFrame) -> None:
         raise SchemaMismatch(f"batch columns {b} differ from target columns {t}")
 
 
+@dataclass(frozen=True)
+class State:
+    """One row of a table's commit log. ``parts`` names each part's folder (None: no rows), if the table has parts."""
+
+    version: int | None = None
+    folder: str | None = None
+    mark: dt.datetime | None = None
+    schema: str | None = None
+    parts: list[str | None] | None = None
+    sources: Mapping[str, int] = field(default_factory=dict)
+
+
 class VersionedTable:
-    """A table at ``root`` whose states are immutable, numbered versions."""
+    """A table at ``root`` whose states are immutable, numbered versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keys``, it is split into ``parts`` (kept from the first version on), and :meth:`update` rewrites only some of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), parts: int = PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys, self.n_parts = list(keys), parts
         # the last committed row of the log as this process knows it; the log
         # is read once, then before each commit
-        self._state: tuple[int | None, str | None, dt.datetime | None] | None = None
+        self._state: State | None = None
 
-    def _load_state(self) -> tuple[int | None, str | None, dt.datetime | None]:
+    def _load_state(self) -> State:
         if self._state is None:
             self._state = self._read_log()
         return self._state
 
-    def _read_log(self) -> tuple[int | None, str | None, dt.datetime | None]:
+    def _read_log(self, version: int | None = None) -> State:
         if not exists(self.spark, self._log):
-            return (None, None, None)
-        row = self.spark.read.parquet(self._log).orderBy(F.desc("version")).select("version", "folder", "mark").first()
-        return (None, None, None) if row is None else tuple(row)
+            return State()
+        log = self.spark.read.schema(LOG).parquet(self._log)
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        row = log.orderBy(F.desc("version")).drop("committed_at").first()
+        return State() if row is None else State(**{**row.asDict(), "sources": row["sources"] or {}})
 
     def refresh(self) -> None:
         """Forget the cached state (another process may have committed)."""
@@ -74,35 +109,91 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The current committed version, or None for a table never written."""
-        return self._load_state()[0]
+        return self._load_state().version
 
     def current(self) -> DataFrame | None:
         """The current state, or None."""
-        folder = self._load_state()[1]
-        return None if folder is None else self.spark.read.parquet(f"{self.root}/{folder}")
+        return self._rows(self._load_state())
+
+    def at(self, version: int | None) -> DataFrame | None:
+        """The table as it was at ``version``, or None."""
+        return None if version is None else self._rows(self._read_log(version))
+
+    def _rows(self, state: State, parts: Iterable[int] | None = None) -> DataFrame | None:
+        if state.folder is None:
+            return None
+        reader = self.spark.read if state.schema is None else self.spark.read.schema(StructType.fromJson(json.loads(state.schema)))
+        if state.parts is None:
+            return reader.parquet(f"{self.root}/{state.folder}")
+        chosen = range(len(state.parts)) if parts is None else parts
+        paths = [f"{self.root}/{state.parts[p]}/{PART}={p}" for p in chosen if state.parts[p]]
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], StructType.fromJson(json.loads(state.schema)))
 
     def mark(self) -> dt.datetime | None:
         """The load mark recorded with the current version (how far its inputs were read)."""
-        return self._load_state()[2]
+        return self._load_state().mark
+
+    def sources(self) -> Mapping[str, int]:
+        """The versions of other tables that the current version was made from, as recorded with it."""
+        return self._load_state().sources
+
+    def parts(self) -> list[str | None] | None:
+        """The folder of each part, or None for a table that is not split."""
+        return self._load_state().parts
 
-    def commit(self, df: DataFrame, mark: dt.datetime | None = None, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version, record it (with an optional load mark), return the stored rows.
+    def _part(self, n: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n)).cast("int")
+
+    def commit(self, df: DataFrame, mark: dt.datetime | None = None, sources: Mapping[str, int] | None = None) -> DataFrame:
+        """Write ``df`` as the whole next version, record it (with an optional load mark), return the stored rows.
 
         Every write has a folder of its own, so it can't touch another version's
         files. If another process has committed since this table was read,
         ``df`` may lack its rows: that raises :class:`ConcurrentCommit`.
         """
+        parts = self._load_state().parts or [None] * self.n_parts
+        return self._write(df, [None] * len(parts) if self.keys else None, mark, sources)
+
+    def update(
+        self,
+        touched: DataFrame,
+        make: Callable[[DataFrame], DataFrame],
+        mark: dt.datetime | None = None,
+        sources: Mapping[str, int] | None = None,
+    ) -> DataFrame:
+        """Write a version in which only rows with the keys in ``touched`` differ.
+
+        ``make`` gets the stored rows of all parts that hold such keys (a table without keys
+        is one part) and returns what these parts hold from now on. Nothing touched, no new version.
+        """
+        state = self._load_state()
+        if state.parts is None:
+            return self.current() if touched.isEmpty() else self._write(make(self.current()), None, mark, sources)
+        # a row per part at most
+        chosen = [r["part"] for r in touched.select(self._part(len(state.parts)).alias("part")).distinct().collect()]
+        if not chosen:
+            return self.current()
+        kept = [None if p in chosen else folder for p, folder in enumerate(state.parts)]
+        return self._write(make(self._rows(state, chosen)), kept, mark, sources)
+
+    def _write(self, df: DataFrame, parts: list[str | None] | None, mark: dt.datetime | None, sources: Mapping[str, int] | None) -> DataFrame:
         v = (self.version() or 0) + 1
         folder = f"v={v:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{folder}")
-        if (now := self._read_log()[0] or 0) >= v:
+        if parts is None:
+            df.write.parquet(f"{self.root}/{folder}")
+        else:
+            # rows of a part meet in few tasks, more of them for a large part
+            split = df.withColumn(PART, self._part(len(parts)))
+            split.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+            files = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").inputFiles()
+            parts = list(parts)
+            for part in {int(found[1]) for f in files if (found := re.search(rf"/{PART}=(\d+)/", f))}:
+                parts[part] = folder
+        if (now := self._read_log().version or 0) >= v:
             raise ConcurrentCommit(f"{self.root} is at version {now}; version {v} was built from an earlier one")
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame(
-            [(v, folder, stamp, mark)], "version int, folder string, committed_at timestamp_ntz, mark timestamp_ntz"
-        ).coalesce(1).write.mode("append").parquet(self._log)
-        self._state = (v, folder, mark)
-        return self.spark.read.parquet(f"{self.root}/{folder}")
+        state = State(v, folder, mark, df.schema.json(), parts, dict(sources or {}))
+        row = (v, folder, stamp, mark, state.schema, parts, state.sources)
+        self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(self._log)
+        self._state = state
+        return self.current()

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdure.operators.incremental import upsert
 from verdure.plans.core import EVENT_TYPES
 from verdure.plans.staging import stage_events
 from verdure.sources import store
@@ -23,8 +24,9 @@ def upsert_by_key(table: VersionedTable, changed: DataFrame, keys: list[str]) ->
     if current is None:
         table.commit(changed)
         return
-    kept = current.join(changed.select(*keys), keys, "left_anti").select(*current.columns)
-    table.commit(kept.unionByName(changed.select(*current.columns)))
+    changed = changed.select(*current.columns).persist()  # so that the stream's state is read once
+    table.update(changed, lambda stored: upsert(stored, changed, keys))
+    changed.unpersist()
 
 
 def events_stream_dedup(spark: SparkSession, source: str, silver: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def hourly_event_counts_stream(spark: SparkSession, source: str, root: str, file
     users = events.select(hour, "event_type", "user_id").dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
     tables, running = {}, []
     for name, agg in (("events", counts), ("users", users)):
-        table = VersionedTable(spark, f"{root}/{name}")
+        table = VersionedTable(spark, f"{root}/{name}", keys)
         tables[name] = table
         running.append(
             start_available(
@@ -109,7 +111,7 @@ def session_summary_stream(spark: SparkSession, source: str, root: str, files_pe
         F.size("_users").cast("bigint").alias("users"),
         *[F.col(f"{t}_events").cast("bigint") for t in EVENT_TYPES],
     )
-    table = VersionedTable(spark, f"{root}/sessions")
+    table = VersionedTable(spark, f"{root}/sessions", ["session_id"])
     run_available(
         shaped.writeStream.outputMode("update").foreachBatch(lambda b, _i: upsert_by_key(table, b, ["session_id"])),
         f"{root}/_checkpoints/sessions",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdure.operators.incremental import upsert
 from verdure.plans.staging import stage_orders
 from verdure.sources.store import VersionedTable
 from verdure.streaming import prepare, read_landed, run_available
@@ -22,17 +23,14 @@ def merge_newer(table: VersionedTable, batch: DataFrame) -> None:
     stored = current.select("order_id", F.col("date_load_utc").alias("_stored_load"))
     winners = batch.join(stored, "order_id", "left").where(
         F.col("_stored_load").isNull() | (F.col("date_load_utc") > F.col("_stored_load"))
-    ).drop("_stored_load")
-    if winners.isEmpty():
-        return
-    kept = current.join(winners.select("order_id"), "order_id", "left_anti").select(*current.columns)
-    table.commit(kept.unionByName(winners.select(*current.columns)))
+    ).select(*current.columns)
+    table.update(winners, lambda rows: upsert(rows, winners, ["order_id"]))
 
 
 def orders_stream_current(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Read order changes as a stream and upsert each micro-batch's latest rows by order id."""
     prepare(spark)
-    table = VersionedTable(spark, f"{root}/orders_current")
+    table = VersionedTable(spark, f"{root}/orders_current", ["order_id"])
     stream = read_landed(spark, source, "shop_orders", files_per_batch)
     run_available(stream.writeStream.foreachBatch(lambda b, _i: merge_newer(table, stage_orders(b))), f"{root}/_checkpoints/orders")
     return table.current()

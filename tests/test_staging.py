@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from verdure.plans import staging
 from tests.rows import event, order, raw, ts
 
@@ -54,5 +56,13 @@ def test_promos_gain_no_promo_row(spark):
 
 def test_calendar_codes(spark):
     row = staging.calendar(spark, "2021-01-03", "2021-01-04").collect()[0]
-    assert (row["iso_week"], row["month_name"], row["year_week_day"], row["date_id"]) == (53, "Jan", "2021531", 20210103)
+    assert (row["week"], row["month_name"], row["year_week_day"], row["id_date"]) == (53, "Jan", "2021531", 20210103)
     assert row["previous_day"] == dt.date(2021, 1, 2)
+
+
+def test_calendar_runs_to_the_newest_load_as_dated_in_the_office(spark):
+    # half past eleven at night in UTC is already the next day in Madrid
+    orders = spark.createDataFrame([(ts("2021-01-10 23:30:00"),), (ts("2021-01-02 00:00:00"),)], "_fivetran_synced timestamp")
+    days = staging.calendar(spark, end=staging.calendar_end(orders)).agg(F.min("date_day"), F.max("date_day"), F.count(F.lit(1))).first()
+    assert tuple(days) == (dt.date(2000, 1, 1), dt.date(2021, 1, 11), 7682)
+    assert staging.calendar(spark, end=staging.calendar_end(orders.limit(0))).count() == 0

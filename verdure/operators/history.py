@@ -83,3 +83,22 @@ def merge_snapshots(
         .drop("_close_at")
     )
     return closed.select(*fresh.columns).unionByName(fresh)
+
+
+def valid_at(rows: DataFrame, history: DataFrame, key: str, row_id: str, moment: str) -> DataFrame:
+    """``row_id`` of each row with the columns of its key's version that was valid at ``moment``.
+
+    A version is valid from ``valid_from`` up to, not including, ``valid_to``. Rows without such a version are
+    left out. ``moment`` is a UTC wall-clock time, and ``row_id`` must be unique. Rows and versions are merged in time order, so a
+    key with many of both never pairs them all.
+    """
+    at = F.col(moment).cast("timestamp")
+    none = F.lit(None).cast("timestamp")
+    asked = rows.select(F.col(key).alias("_key"), at.alias("_at"), F.col(row_id).alias("_row"), none.alias("_from"))
+    opened = history.select(F.col(key).alias("_key"), F.col("valid_from").alias("_at"), F.lit(None).cast("string").alias("_row"), F.col("valid_from").alias("_from"))
+    # at one moment, versions (whose _row is NULL) sort before rows
+    merged = asked.unionByName(opened).where("_key IS NOT NULL")
+    found = running_within_groups(merged, ["_key"], ["_at", "_row"], "_from", "max", "_valid", F.date_trunc("month", "_at"))
+    found = found.where("_row IS NOT NULL AND _valid IS NOT NULL").select(F.col("_row").alias(row_id), F.col("_key").alias(key), F.col("_valid").alias("valid_from"), "_at")
+    versions = history.drop(row_id)
+    return found.join(versions, [key, "valid_from"]).where(F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to"))).drop("_at")

@@ -9,7 +9,7 @@ values, so every branch of the plan agrees on it, and a repeated task does too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +20,9 @@ SLOT_PIECES = 4096
 
 
 def _join_pieces(rows: DataFrame, per_piece: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_offset`` of each row's piece; NULL keys match each other."""
-    other = per_piece.select("_offset", *[F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)])
+    """Add the values (columns other than ``keys``) of each row's piece; NULL keys match each other."""
+    values = [c for c in per_piece.columns if c not in keys]
+    other = per_piece.select(*values, *[F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)])
     same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(other[f"_of_{i}"]) for i, k in enumerate(keys)])
     return rows.join(other, same, "left").drop(*[f"_of_{i}" for i in range(len(keys))])
 
@@ -71,38 +72,53 @@ def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
 
 
-_RUNNING = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+def _added(a: Column, b: Column) -> Column:
+    return F.when(a.isNotNull() | b.isNotNull(), F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def running_within_groups(
+_RUNNING = {"max": (F.max, F.greatest), "min": (F.min, F.least), "sum": (F.sum, _added)}
+
+
+def running_values(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    value: str,
-    fn: str,
-    name: str,
+    values: Mapping[str, tuple[str, str]],
     piece: Column,
     following: bool = False,
 ) -> DataFrame:
-    """Add ``name`` = ``fn`` (``'max'`` or ``'min'``) of ``value`` over the rows of the
-    same group strictly before (or, with ``following``, strictly after) each row in ``order``.
+    """Add running values over the rows of the same group strictly before (or, with
+    ``following``, strictly after) each row in ``order``.
 
-    The same result as a window with a ``rowsBetween`` frame. NULL values are
-    ignored; a row with no such neighbours gets NULL. ``order`` must not tie
-    within a group, and ``piece`` must never fall as it rises.
+    ``values`` gives each new column's function (``'max'``, ``'min'`` or ``'sum'``) and the column it runs over.
+    The same result as windows with a ``rowsBetween`` frame. NULL values are
+    ignored; a row with no such neighbours gets NULL. Rows that tie in ``order`` may see
+    each other's values, and ``piece`` must never fall as it rises.
     """
-    agg, combine = _RUNNING[fn]
     keys = [*group, "_piece"]
 
     def frame(window):
         return window.rowsBetween(1, Window.unboundedFollowing) if following else window.rowsBetween(Window.unboundedPreceding, -1)
 
     cut = df.withColumn("_piece", piece)
-    local = cut.withColumn("_local", agg(value).over(frame(Window.partitionBy(*keys).orderBy(*order))))
-    pieces = cut.groupBy(*keys).agg(agg(value).alias("_piece_value"))
-    offsets = pieces.select(*keys, agg("_piece_value").over(frame(Window.partitionBy(*group).orderBy("_piece"))).alias("_offset"))
-    return (
-        _join_pieces(local, offsets, keys)
-        .withColumn(name, combine(F.col("_local"), F.col("_offset")))
-        .drop("_piece", "_local", "_offset")
-    )
+    inside, between = (frame(Window.partitionBy(*k).orderBy(*o)) for k, o in ((keys, order), (group, ["_piece"])))
+    local = cut.withColumns({f"_in_{name}": _RUNNING[fn][0](column).over(inside) for name, (fn, column) in values.items()})
+    pieces = cut.groupBy(*keys).agg(*[_RUNNING[fn][0](column).alias(f"_all_{name}") for name, (fn, column) in values.items()])
+    offsets = pieces.select(*keys, *[_RUNNING[fn][0](f"_all_{name}").over(between).alias(f"_off_{name}") for name, (fn, _) in values.items()])
+    joined = _join_pieces(local, offsets, keys)
+    totals = {name: _RUNNING[fn][1](F.col(f"_in_{name}"), F.col(f"_off_{name}")) for name, (fn, _) in values.items()}
+    return joined.withColumns(totals).drop("_piece", *[f"_{kind}_{name}" for name in values for kind in ("in", "off")])
+
+
+def running_within_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    fn: str,
+    name: str,
+    piece: Column,
+    following: bool = False,
+) -> DataFrame:
+    """:func:`running_values` for one column."""
+    return running_values(df, group, order, {name: (fn, value)}, piece, following)

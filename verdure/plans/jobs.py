@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdure.plans import analytics, checks, core, derive, learning, marts, refresh, weather
+from verdure.operators.history import merge_snapshots
+from verdure.plans import analytics, checks, core, derive, households, learning, marts, orders, refresh, staging, weather
 from verdure.plans import warehouse as wh
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
@@ -443,3 +444,46 @@ def inventory_cover(spark: SparkSession, folder: str) -> DataFrame:
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     """First and last order, revenue and ordering cadence per customer."""
     return analytics.customer_lifetime(Staged(spark, folder).orders)
+
+
+# Customers and their orders --------------------------------------------------
+
+def customer_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer accounts grouped by shared addresses, e-mails and phones."""
+    return households.customer_households(Staged(spark, folder).users)
+
+
+def orders_as_placed(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with contact details and address as they stood when placed."""
+    s = Staged(spark, folder)
+    histories = [merge_snapshots(None, s.raw(raw), key, check) for raw, key, check in wh.HISTORIES.values() if raw in ("users", "addresses")]
+    return orders.orders_as_placed(s.orders, *histories)
+
+
+def views_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Views of a product by its buyer before each order of it."""
+    s = Staged(spark, folder)
+    return orders.views_before_purchase(s.orders, s.items, s.events)
+
+
+def product_pairs_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, next to how often each is bought."""
+    return orders.product_pairs(Staged(spark, folder).items)
+
+
+def lost_orders_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that drop out of the dimension, the fact, the demand table or the customer totals."""
+    s = Staged(spark, folder)
+    return orders.lost_orders(s.orders, s.shipping, s.fact, s.demand, s.promos, s.users)
+
+
+def weather_requests_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather requests still to be made, per city and month."""
+    s = Staged(spark, folder)
+    return weather.requests_due(s.raw("weather_responses"), s.orders)
+
+
+def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar up to the day of the newest landed order row, stored as a table and read back."""
+    end = staging.calendar_end(Staged(spark, folder).raw("shop_orders"))
+    return _stored(spark, staging.calendar(spark, end=end), "calendar_dimension")

@@ -17,6 +17,7 @@ from verdure.functions import cents, surrogate_key, utc_wall_clock, wall_clock_t
 from verdure.operators.dedup import latest_per_key
 
 EVENT_SOURCE_ZONE = "America/Los_Angeles"
+SHOP_ZONE = "Europe/Madrid"
 NO_PROMO = "No Promo"
 NOT_SHIPPED = "Not Shipped"
 
@@ -190,8 +191,8 @@ def date_spine(spark: SparkSession, start: dt.date | str = "2000-01-01", end: dt
 def calendar(spark: SparkSession, start: dt.date | str = "2000-01-01", end: dt.date | str | None = None) -> DataFrame:
     """Calendar dimension, newest day first.
 
-    ``date_id`` is yyyymmdd, ``year_month`` yyyymm, ``month_name`` the three-letter
-    English month, ``iso_week`` the ISO week, and ``year_week_day`` the unpadded
+    ``id_date`` is yyyymmdd, ``id_year_month`` yyyymm, ``month_name`` the three-letter
+    English month, ``week`` the ISO week, and ``year_week_day`` the unpadded
     text of calendar year, ISO week and weekday (Sunday = 1). That last code
     mixes the calendar year with the ISO week, so 2018-01-01 and 2018-12-31
     share it: use it as a label, never as a key.
@@ -201,16 +202,24 @@ def calendar(spark: SparkSession, start: dt.date | str = "2000-01-01", end: dt.d
         date_spine(spark, start, end)
         .select(
             d,
-            (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_id"),
+            (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("id_date"),
             F.year(d).alias("year"),
             F.month(d).alias("month"),
             F.date_format(d, "MMM").alias("month_name"),
-            (F.year(d) * 100 + F.month(d)).alias("year_month"),
+            (F.year(d) * 100 + F.month(d)).alias("id_year_month"),
             F.date_sub(d, 1).alias("previous_day"),
-            F.concat(F.year(d).cast("string"), F.weekofyear(d).cast("string"), F.dayofweek(d).cast("string")).alias(
-                "year_week_day"
-            ),
-            F.weekofyear(d).alias("iso_week"),
+            F.concat(F.year(d).cast("string"), F.weekofyear(d).cast("string"), F.dayofweek(d).cast("string")).alias("year_week_day"),
+            F.weekofyear(d).alias("week"),
         )
         .orderBy(F.desc("date_day"))
     )
+
+
+def calendar_end(orders: DataFrame, zone: str = SHOP_ZONE) -> dt.date:
+    """The day after the one on which the newest order row was landed, as the shop's office dates it.
+
+    Without orders it is the calendar's first day, which leaves no days.
+    """
+    newest = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.max(utc_wall_clock("_fivetran_synced")))
+    day = orders.agg(F.date_add(F.to_date(newest), 1)).first()[0]
+    return day or dt.date(2000, 1, 1)

@@ -117,11 +117,26 @@ def sales_with_weather(orders: DataFrame, addresses: DataFrame, weather: DataFra
     )
 
 
+def requests_due(responses: DataFrame, orders: DataFrame) -> DataFrame:
+    """The requests still to be made: per city and calendar month, the days with orders around them but no stored weather.
+
+    Wanted is every day from the first to the last order for every city ever asked for; a request covers one
+    city and at most one month.
+    """
+    day = F.to_date("created_at_utc")
+    first, last = (orders.agg(f(day)).scalar() for f in (F.min, F.max))
+    wanted = responses.select("city").distinct().select("city", F.explode(F.sequence(first, last)).alias("day"))
+    missing = wanted.join(weather_daily(responses).select("city", "day"), ["city", "day"], "left_anti")
+    due = missing.groupBy("city", F.trunc("day", "month").alias("month"))
+    return due.agg(F.min("day").alias("date_from"), F.max("day").alias("date_to"), F.count(F.lit(1)).alias("missing_days")).drop("month")
+
+
 __all__ = [
     "flatten_weather",
     "month_windows",
     "new_city_days",
     "quarantined_responses",
+    "requests_due",
     "sales_with_weather",
     "weather_daily",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tests.rows import event, order, raw, ts
-from verdure.plans import checks, jobs, warehouse
+from verdure.plans import checks, jobs, replay, warehouse
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
 from verdure.sources.schemas import RAW_DDL
@@ -68,6 +68,11 @@ def test_replay_runs_every_landing_day(spark, small_dir):
     assert {r[0] for r in log.select(F.to_date("loaded_through")).distinct().collect()} == days
     assert log.count() == len(days) * len({*warehouse.BUILT, *warehouse.HISTORIES})
     _assert_equals_full_build(spark, raw, replayed)
+    # replaying all days together gives the sizes that the runs left behind
+    together = replay.replay_history(spark, raw, f"{new_run_folder(spark, 'joint_replay_test')}/warehouse")
+    last = max(r["loaded_through"] for r in log.select("loaded_through").distinct().collect())
+    runs = log.where(~F.col("table_name").isin(*warehouse.MARTS) | (F.col("loaded_through") == F.lit(last)))
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, runs.collect()))
 
 
 def test_stage_promos_keys_names_and_default_row(spark, small_dir):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdure.operators.history import merge_snapshots
-from verdure.plans import analytics, checks, core, derive, households, learning, marts, orders, refresh, staging, weather
+from verdure.plans import analytics, checks, core, derive, households, learning, marts, orders, refresh, replay, staging, weather
 from verdure.plans import warehouse as wh
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
@@ -431,8 +431,8 @@ def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Replay the change logs day by day; row counts after each day on which rows landed."""
-    return wh.replay(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse")
+    """Rebuild the warehouse and its histories from the change logs; table sizes after each day on which rows landed."""
+    return replay.replay_history(spark, folder, root or f"{new_run_folder(spark, 'replay')}/warehouse")
 
 
 def inventory_cover(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_an_update_writes_only_the_parts_of_its_keys(spark, scratch):
     before = t.parts()
     batch = spark.range(3995, 4005).select("id", F.lit(1).alias("v"))
     now = t.update(batch, lambda stored: upsert(stored, batch, ["id"]))
-    assert 1 <= sum(a != b for a, b in zip(before, t.parts())) <= 10
+    assert 1 <= sum(before.get(p) != folder for p, folder in t.parts().items()) <= 10
     assert now.count() == 4005 and {r["id"] for r in now.where("v = 1").collect()} == set(range(3995, 4005))
     assert t.at(1).where("v = 1").isEmpty() and t.version() == 2
     t.update(batch.limit(0), lambda stored: stored)

@@ -7,10 +7,13 @@ so Spark pre-aggregates on the map side and the shuffles carry partial results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdure.functions import days_crossed, epoch_micros, hours_between_floor, month_start, rounded_ratio
+from verdure.functions import cents, days_crossed, epoch_micros, hours_between_floor, month_start, rounded_ratio, utc_wall_clock
+from verdure.operators.dedup import latest_per_key
 from verdure.operators.sequence import number_within_groups, rank_descending
 
 DAY_MICROS = 24 * 3_600_000_000
@@ -356,3 +359,84 @@ def customer_lifetime(orders: DataFrame) -> DataFrame:
         "revenue_usd",
         F.when(F.col("orders") > 1, span / (F.col("orders") - 1)).alias("avg_days_between_orders"),
     )
+
+
+def archived_days(archive: DataFrame) -> DataFrame:
+    """Per event day of the archive: its events, and how many monthly loads brought them, from the first to the last."""
+    load = month_start("date_load_utc")
+    return archive.groupBy("event_day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct(load).alias("loads"),
+        F.min(load).alias("first_load_month"),
+        F.max(load).alias("last_load_month"),
+    )
+
+
+def month_close_changes(landed: DataFrame) -> DataFrame:
+    """Each month's orders, revenue and returns as known when it ended, and as known now.
+
+    ``landed`` is the orders' change log. An order belongs to the month in which the row that counts says it was created.
+    """
+    row = F.struct(F.col("_fivetran_synced").alias("loaded"), month_start(utc_wall_clock("created_at")).alias("of"), cents("order_total").alias("usd"), "status")
+    rows = landed.select("order_id", row.alias("row"))
+    now = rows.groupBy("order_id").agg(F.max("row").alias("row")).select("order_id", F.col("row.of").alias("month"), "row")
+    # a month's view at its close needs the orders of which some row names the month
+    named = rows.select("order_id", F.col("row.of").alias("month")).distinct()
+    seen = rows.join(named, "order_id").where(utc_wall_clock("row.loaded") < F.add_months("month", 1).cast("timestamp_ntz"))
+    close = seen.groupBy("order_id", "month").agg(F.max("row").alias("row")).where("row.of = month")
+    both = now.withColumnRenamed("row", "now").join(close.withColumnRenamed("row", "close"), ["order_id", "month"], "full")
+
+    def figures(view: str) -> list:
+        usd, back = F.col(f"{view}.usd"), F.col(f"{view}.status") == "returned"
+        sums = [F.coalesce(F.sum(x), F.lit(0)).cast("decimal(28,2)") for x in (usd, F.when(back, usd))]
+        end = "at_close" if view == "close" else "now"
+        return [F.count(view).alias(f"orders_{end}"), sums[0].alias(f"revenue_{end}_usd"), sums[1].alias(f"returned_{end}_usd")]
+
+    late = F.count_if(F.col("now").isNotNull() & F.col("close").isNull()).alias("late_orders")
+    return both.groupBy("month").agg(*figures("close"), *figures("now"), late)
+
+
+def order_backlog_daily(landed: DataFrame) -> DataFrame:
+    """Orders in each status at the end of every UTC day, those that entered it that day, and their worth.
+
+    ``landed`` is the orders' change log. An order's states are reduced to one a day; each adds itself on its
+    day and takes itself away on the next one's, so no order is repeated for the days between.
+    """
+    day = F.to_date(utc_wall_clock("_fivetran_synced"))
+    states = latest_per_key(landed.withColumn("day", day), ["order_id", "day"]).select("order_id", "day", "status", cents("order_total").alias("usd"))
+    by_day = Window.partitionBy("order_id").orderBy("day")  # a row per day at most
+    states = states.withColumns({"until": F.lead("day").over(by_day), "before": F.lag("status").over(by_day)})
+    entered = (~F.col("status").eqNullSafe(F.col("before"))).cast("long")
+    came = states.select("day", "status", F.lit(1).alias("n"), "usd", entered.alias("entered"))
+    went = states.where("until IS NOT NULL").select(F.col("until").alias("day"), "status", F.lit(-1).alias("n"), (-F.col("usd")).alias("usd"), F.lit(0).alias("entered"))
+    changes = came.unionByName(went).groupBy("day", "status").agg(*[F.sum(c).alias(c) for c in ("n", "usd", "entered")])
+    first, last = (landed.agg(f(day)).scalar() for f in (F.min, F.max))
+    grid = landed.select("status").distinct().select("status", F.explode(F.sequence(first, last)).alias("day"))
+    so_far = Window.partitionBy("status").orderBy("day")
+    return grid.join(changes, ["day", "status"], "left").select(
+        "day",
+        "status",
+        F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("orders"),
+        F.coalesce("entered", F.lit(0)).alias("entered"),
+        F.coalesce(F.sum("usd").over(so_far), F.lit(0)).cast("decimal(28,2)").alias("value_usd"),
+    )
+
+
+def monthly_business_report(orders: DataFrame, items: DataFrame, events: DataFrame, budget: DataFrame) -> DataFrame:
+    """Monthly figures for finance, marketing and product; a month counts if it has an order, an event or a budget row."""
+    placed = orders.select("order_id", "user_id", "total_order_cost_usd", month_start("created_at_utc").alias("month"))
+    buyers = placed.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_order_cost_usd").alias("revenue_usd"))
+    first = placed.groupBy("user_id").agg(F.min("month").alias("month"))
+    sessions = events.groupBy(month_start("created_at_utc").alias("month"), "session_id").agg((F.count_if(F.col("event_type") == "checkout") > 0).alias("bought"))
+    one = F.count(F.lit(1))
+    parts = [
+        buyers.groupBy("month").agg(F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"), one.alias("buyers")),
+        first.groupBy("month").agg(one.alias("new_buyers")),
+        items.join(placed.select("order_id", "month"), "order_id").groupBy("month").agg(F.sum("quantity").alias("units")),
+        budget.groupBy(month_start("month").alias("month")).agg(F.sum("quantity").alias("budget_units")),
+        sessions.groupBy("month").agg(one.alias("sessions"), F.count_if("bought").alias("buying_sessions")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, True), parts)
+    names = ("orders", "revenue_usd", "units", "budget_units", "buyers", "new_buyers", "sessions", "buying_sessions")
+    totals = {c: F.coalesce(F.sum(c), F.lit(0)) for c in names}
+    return rows.groupBy("month").agg(*[(t.cast("decimal(18,2)") if c == "revenue_usd" else t).alias(c) for c, t in totals.items()])

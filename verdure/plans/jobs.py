@@ -9,7 +9,9 @@ and so on); every job reads whole tables, so its work grows with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from verdure.functions import utc_wall_clock
 from verdure.operators.history import merge_snapshots
 from verdure.plans import analytics, checks, core, derive, households, learning, marts, orders, refresh, replay, staging, weather
 from verdure.plans import warehouse as wh
@@ -487,3 +489,36 @@ def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar up to the day of the newest landed order row, stored as a table and read back."""
     end = staging.calendar_end(Staged(spark, folder).raw("shop_orders"))
     return _stored(spark, staging.calendar(spark, end=end), "calendar_dimension")
+
+
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of another order in the second half of 2023 per customer, with what happened."""
+    return learning.repeat_purchase_model(Staged(spark, folder).orders)
+
+
+def event_archive_by_day(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Merge the click stream into an archive split by event day, one load month after another; a row per archived day."""
+    events = Staged(spark, folder).raw("web_events")
+    month = F.date_trunc("month", utc_wall_clock("_fivetran_synced")).cast("timestamp_ntz")
+    archive = store.VersionedTable(spark, location or f"{new_run_folder(spark, 'event_archive')}/events", split_by="event_day")
+    for load in [r[0] for r in events.select(month.alias("month")).distinct().orderBy("month").collect()]:
+        refresh.archive_events(archive, staging.stage_events(events.where(month == F.lit(load))))
+    if archive.current() is None:
+        refresh.archive_events(archive, staging.stage_events(events))
+    return analytics.archived_days(archive.current())
+
+
+def month_close_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and returns of each month at its close and now."""
+    return analytics.month_close_changes(Staged(spark, folder).raw("shop_orders"))
+
+
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in each status at the end of every day."""
+    return analytics.order_backlog_daily(Staged(spark, folder).raw("shop_orders"))
+
+
+def monthly_business_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, revenue, units against budget, buyers and sessions."""
+    s = Staged(spark, folder)
+    return analytics.monthly_business_report(s.orders, s.items, s.events, s.budget)

@@ -7,8 +7,8 @@ commit log (``<root>/_commits``), itself a Parquet table appended to by Spark.
 Readers take the highest committed version, so a stop part-way through a write
 leaves the previous version current and a rerun simply writes version ``n``.
 
-A table with keys is split into parts by a hash of them. A version that changes
-some keys writes their parts only; the log says in which folder each part lies.
+A table with keys is split into parts by a hash of them, or by a column's values. A version that changes
+some rows writes their parts only; the log says in which folder each part lies.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ PARTS = 16
 PART = "stored_part"
 LOG = (
     "version int, folder string, committed_at timestamp_ntz, mark timestamp_ntz, "
-    "schema string, parts array<string>, sources map<string, int>"
+    "schema string, n_parts int, parts map<string, string>, sources map<string, int>"
 )
 
 
@@ -61,26 +61,28 @@ def require_same_columns(target: DataFrame, batch: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class State:
-    """One row of a table's commit log. ``parts`` names each part's folder (None: no rows), if the table has parts."""
+    """One row of a table's commit log. ``parts`` names the folder of each part with rows, if the table is split."""
 
     version: int | None = None
     folder: str | None = None
     mark: dt.datetime | None = None
     schema: str | None = None
-    parts: list[str | None] | None = None
+    n_parts: int | None = None
+    parts: Mapping[str, str] | None = None
     sources: Mapping[str, int] = field(default_factory=dict)
 
 
 class VersionedTable:
     """A table at ``root`` whose states are immutable, numbered versions.
 
-    With ``keys``, it is split into ``parts`` (kept from the first version on), and :meth:`update` rewrites only some of them.
+    With ``keys``, it is split into ``parts`` (kept from the first version on), with ``split_by`` into one part for
+    each value of that column, and :meth:`update` rewrites only some of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), parts: int = PARTS):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), parts: int = PARTS, split_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys, self.n_parts = list(keys), parts
+        self.keys, self.n_parts, self.split_by = list(keys), parts, split_by
         # the last committed row of the log as this process knows it; the log
         # is read once, then before each commit
         self._state: State | None = None
@@ -119,14 +121,14 @@ class VersionedTable:
         """The table as it was at ``version``, or None."""
         return None if version is None else self._rows(self._read_log(version))
 
-    def _rows(self, state: State, parts: Iterable[int] | None = None) -> DataFrame | None:
+    def _rows(self, state: State, parts: Iterable[str] | None = None) -> DataFrame | None:
         if state.folder is None:
             return None
         reader = self.spark.read if state.schema is None else self.spark.read.schema(StructType.fromJson(json.loads(state.schema)))
         if state.parts is None:
             return reader.parquet(f"{self.root}/{state.folder}")
-        chosen = range(len(state.parts)) if parts is None else parts
-        paths = [f"{self.root}/{state.parts[p]}/{PART}={p}" for p in chosen if state.parts[p]]
+        chosen = state.parts if parts is None else [p for p in parts if p in state.parts]
+        paths = [f"{self.root}/{state.parts[p]}/{PART}={p}" for p in chosen]
         return reader.parquet(*paths) if paths else self.spark.createDataFrame([], StructType.fromJson(json.loads(state.schema)))
 
     def mark(self) -> dt.datetime | None:
@@ -137,12 +139,14 @@ class VersionedTable:
         """The versions of other tables that the current version was made from, as recorded with it."""
         return self._load_state().sources
 
-    def parts(self) -> list[str | None] | None:
-        """The folder of each part, or None for a table that is not split."""
+    def parts(self) -> Mapping[str, str] | None:
+        """The folder of each part with rows, or None for a table that is not split."""
         return self._load_state().parts
 
-    def _part(self, n: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(n)).cast("int")
+    def _part(self) -> Column:
+        if self.split_by:
+            return F.col(self.split_by).cast("string")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._load_state().n_parts or self.n_parts)).cast("string")
 
     def commit(self, df: DataFrame, mark: dt.datetime | None = None, sources: Mapping[str, int] | None = None) -> DataFrame:
         """Write ``df`` as the whole next version, record it (with an optional load mark), return the stored rows.
@@ -151,8 +155,7 @@ class VersionedTable:
         files. If another process has committed since this table was read,
         ``df`` may lack its rows: that raises :class:`ConcurrentCommit`.
         """
-        parts = self._load_state().parts or [None] * self.n_parts
-        return self._write(df, [None] * len(parts) if self.keys else None, mark, sources)
+        return self._write(df, {} if self.keys or self.split_by else None, mark, sources)
 
     def update(
         self,
@@ -161,39 +164,38 @@ class VersionedTable:
         mark: dt.datetime | None = None,
         sources: Mapping[str, int] | None = None,
     ) -> DataFrame:
-        """Write a version in which only rows with the keys in ``touched`` differ.
+        """Write a version in which only rows with the keys (or the value to split by) in ``touched`` differ.
 
-        ``make`` gets the stored rows of all parts that hold such keys (a table without keys
+        ``make`` gets the stored rows of all parts that hold such rows (a table that is not split
         is one part) and returns what these parts hold from now on. Nothing touched, no new version.
         """
         state = self._load_state()
         if state.parts is None:
             return self.current() if touched.isEmpty() else self._write(make(self.current()), None, mark, sources)
         # a row per part at most
-        chosen = [r["part"] for r in touched.select(self._part(len(state.parts)).alias("part")).distinct().collect()]
+        chosen = [r["part"] for r in touched.select(self._part().alias("part")).distinct().collect()]
         if not chosen:
             return self.current()
-        kept = [None if p in chosen else folder for p, folder in enumerate(state.parts)]
+        kept = {part: folder for part, folder in state.parts.items() if part not in chosen}
         return self._write(make(self._rows(state, chosen)), kept, mark, sources)
 
-    def _write(self, df: DataFrame, parts: list[str | None] | None, mark: dt.datetime | None, sources: Mapping[str, int] | None) -> DataFrame:
+    def _write(self, df: DataFrame, parts: Mapping[str, str] | None, mark: dt.datetime | None, sources: Mapping[str, int] | None) -> DataFrame:
         v = (self.version() or 0) + 1
         folder = f"v={v:06d}-{uuid.uuid4().hex[:8]}"
         if parts is None:
             df.write.parquet(f"{self.root}/{folder}")
         else:
             # rows of a part meet in few tasks, more of them for a large part
-            split = df.withColumn(PART, self._part(len(parts)))
+            split = df.withColumn(PART, self._part())
             split.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
             files = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").inputFiles()
-            parts = list(parts)
-            for part in {int(found[1]) for f in files if (found := re.search(rf"/{PART}=(\d+)/", f))}:
-                parts[part] = folder
+            parts = dict(parts) | {found[1]: folder for f in files if (found := re.search(rf"/{PART}=([^/]+)/", f))}
         if (now := self._read_log().version or 0) >= v:
             raise ConcurrentCommit(f"{self.root} is at version {now}; version {v} was built from an earlier one")
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        state = State(v, folder, mark, df.schema.json(), parts, dict(sources or {}))
-        row = (v, folder, stamp, mark, state.schema, parts, state.sources)
+        n_parts = self._load_state().n_parts or self.n_parts
+        state = State(v, folder, mark, df.schema.json(), n_parts, parts, dict(sources or {}))
+        row = (v, folder, stamp, mark, state.schema, n_parts, parts, state.sources)
         self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(self._log)
         self._state = state
         return self.current()

@@ -244,3 +244,18 @@ def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_id(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == expected
+
+
+def test_an_empty_table_and_clashing_columns(spark, small_dir, scratch):
+    import corpus_pipeline
+    from verdure.llm import queries
+
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (queries.quality_scores, queries.document_languages, corpus_pipeline.run):
+        assert job(spark, scratch).count() == 0
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    rows = docs.select("doc_id", "text", F.lit("own").alias("_text"), F.lit("own").alias("row"), F.lit("own").alias("letter"))
+    scored = quality.score_quality(rows, quality.learn_quality(docs, spark.read.parquet(f"{small_dir}/labels.parquet"), F.lit(True)))
+    found = language.identify_languages(scored, language.learn_languages(docs, F.lit(True)))
+    assert found.where("_text = 'own' AND row = 'own' AND letter = 'own' AND lang_pred IS NOT NULL").count() == docs.count()

@@ -35,8 +35,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of whole rows with about ``limit`` bytes of text, so that
+def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20, most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole rows with about ``limit`` bytes of text (and ``most`` rows), so that
     array work on them needs bounded memory; a longer text forms a run of its own."""
     if not batch.num_rows:
         return
@@ -44,6 +44,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        end = min(end, start + most) if most else end
         yield batch.slice(start, end - start)
         start = end
 

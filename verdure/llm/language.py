@@ -20,6 +20,7 @@ from verdure.llm.common import slices, text_bytes
 
 UNKNOWN = "und"
 FEATURES = 4096
+COUNTED = 1000  #: texts whose n-grams are counted at a time
 
 #: Bytes as letters: a-z in either case 1 to 26, bytes of other scripts' letters 27 and up, the rest 0.
 _LETTER = np.zeros(256, np.int64)
@@ -96,7 +97,7 @@ def learn_languages(docs: DataFrame, usable: Column, text_col: str = "text", lan
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", most=COUNTED):
                 counts = trigram_counts(*text_bytes(part.column("text")))
                 langs = np.array(part.column("lang").to_pylist(), object)
                 for lang in set(langs):
@@ -121,20 +122,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     shared = spark.sparkContext.broadcast(model)
     new = ("lang_pred", "lang_score", "languages")
     own = docs.select(*[c for c in docs.columns if c not in new])
-    known = own.withColumns({"_text": F.col(text_col).cast("string"), "_letter": F.coalesce(F.col(text_col).cast("string").rlike(r"\p{L}"), F.lit(False))})
+    text = F.col(text_col).cast("string")
+    # the columns travel in one, so that none of their names can clash
+    row = F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row")
+    known = docs.select(row, text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letter"))
     names, fields = own.columns, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in slices(batch, "_text"):
-                shares = model.mixtures(trigram_counts(*text_bytes(part.column("_text"))))
-                shares[~part.column("_letter").to_numpy(zero_copy_only=False)] = 0
+            for part in slices(batch, "text", most=COUNTED):
+                shares = model.mixtures(trigram_counts(*text_bytes(part.column("text"))))
+                shares[~part.column("letter").to_numpy(zero_copy_only=False)] = 0
                 top, best = shares.argmax(1), np.clip(shares.max(1), 0, 1)
                 found = [[(n, float(s)) for n, s in zip(model.names, row) if s > 0] for row in shares]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[part.column(c) for c in names],
+                        *part.column("row").flatten(),
                         pa.array([model.names[t] if b > 0 else UNKNOWN for t, b in zip(top, best)]),
                         pa.array(best.astype(float)),
                         pa.array(found, pa.map_(pa.string(), pa.float64())),

@@ -20,6 +20,7 @@ from verdure.llm.common import slices, text_bytes
 from verdure.llm.words import word_hashes
 
 SHAPES = 2048
+PROFILED = 1000  #: texts profiled at a time; a profile takes some tens of kilobytes
 REPEATS = 4  #: a word is compared with so many words before it
 
 #: What a byte looks like: small letter, capital, digit; every other ASCII character is itself.
@@ -85,7 +86,7 @@ def learn_quality(
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", most=PROFILED):
                 made = [r.tobytes() for r in profiles(*text_bytes(part.column("text"))).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([part.column("_label"), pa.array(made, pa.binary())], ["label", "profile"])
 
@@ -112,8 +113,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                scores = shared.value.score(profiles(*text_bytes(part.column("_text"))))
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], pa.array(scores)], [*names, "quality_score"])
+            for part in slices(batch, "text", most=PROFILED):
+                scores = shared.value.score(profiles(*text_bytes(part.column("text"))))
+                yield pa.RecordBatch.from_arrays([*part.column("row").flatten(), pa.array(scores)], [*names, "quality_score"])
 
-    return own.withColumn("_text", F.col(text_col).cast("string")).mapInArrow(run, f"{fields}, quality_score double")
+    # the columns travel in one, so that none of their names can clash
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(run, f"{fields}, quality_score double")

@@ -34,7 +34,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = table(spark, folder, "documents")
-    model = quality.learn_quality(docs, table(spark, folder, "labels"), _remainder("doc_id", 5) != 0)
+    # an empty table has nothing to learn from, and nothing to score
+    model = None if docs.isEmpty() else quality.learn_quality(docs, table(spark, folder, "labels"), _remainder("doc_id", 5) != 0)
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id",
         (_remainder("doc_id", 5) == 0).alias("held_out"),
@@ -53,7 +54,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document, learned from three quarters of them."""
     docs = table(spark, folder, "documents")
     held_out = _remainder("doc_id", 4) == 2
-    model = language.learn_languages(docs, ~held_out)
+    model = None if docs.isEmpty() else language.learn_languages(docs, ~held_out)
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "languages")
 

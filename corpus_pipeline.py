@@ -29,13 +29,13 @@ def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality vote rejects."""
-    model = quality.learn_quality(docs, table(spark, folder, "labels"), F.lit(True))
+    model = None if docs.isEmpty() else quality.learn_quality(docs, table(spark, folder, "labels"), F.lit(True))
     return quality.score_quality(docs, model).where(F.col("quality_score") >= KEEP_FROM).select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language: without text or without a letter."""
-    model = language.learn_languages(docs, F.lit(True))
+    model = None if docs.isEmpty() else language.learn_languages(docs, F.lit(True))
     return language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -503,7 +503,7 @@ def event_archive_by_day(spark: SparkSession, folder: str, location: str | None
     archive = store.VersionedTable(spark, location or f"{new_run_folder(spark, 'event_archive')}/events", split_by="event_day")
     for load in [r[0] for r in events.select(month.alias("month")).distinct().orderBy("month").collect()]:
         refresh.archive_events(archive, staging.stage_events(events.where(month == F.lit(load))))
-    if archive.current() is None:
+    if archive.version() is None:  # no events yet
         refresh.archive_events(archive, staging.stage_events(events))
     return analytics.archived_days(archive.current())
 

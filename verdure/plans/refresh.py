@@ -215,12 +215,15 @@ def snapshot_run(
     return table.update(batch.select(key).distinct(), merged, mark=through_day)
 
 
-def archive_events(table: VersionedTable, staged: DataFrame) -> DataFrame:
+def archive_events(table: VersionedTable, staged: DataFrame) -> None:
     """Merge staged click events by event id into a table that is split by ``event_day``, the UTC day they happened.
 
     Only days that the load brings events for are written; a repeated load leaves the rows as they are.
     """
     batch = staged.withColumn("event_day", F.to_date("created_at_utc"))
-    if table.current() is None:
-        return table.commit(batch)
-    return table.update(batch, lambda stored: upsert(stored, batch, ["event_id"]))
+    if table.version() is None:
+        table.commit(batch)
+        return
+    batch = batch.persist()
+    table.rewrite(batch, lambda stored: upsert(stored, batch, ["event_id"]))
+    batch.unpersist()

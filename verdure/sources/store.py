@@ -155,7 +155,8 @@ class VersionedTable:
         files. If another process has committed since this table was read,
         ``df`` may lack its rows: that raises :class:`ConcurrentCommit`.
         """
-        return self._write(df, {} if self.keys or self.split_by else None, mark, sources)
+        self._write(df, {} if self.keys or self.split_by else None, mark, sources)
+        return self.current()
 
     def update(
         self,
@@ -164,6 +165,17 @@ class VersionedTable:
         mark: dt.datetime | None = None,
         sources: Mapping[str, int] | None = None,
     ) -> DataFrame:
+        """:meth:`rewrite`, and return the stored rows."""
+        self.rewrite(touched, make, mark, sources)
+        return self.current()
+
+    def rewrite(
+        self,
+        touched: DataFrame,
+        make: Callable[[DataFrame], DataFrame],
+        mark: dt.datetime | None = None,
+        sources: Mapping[str, int] | None = None,
+    ) -> None:
         """Write a version in which only rows with the keys (or the value to split by) in ``touched`` differ.
 
         ``make`` gets the stored rows of all parts that hold such rows (a table that is not split
@@ -171,15 +183,16 @@ class VersionedTable:
         """
         state = self._load_state()
         if state.parts is None:
-            return self.current() if touched.isEmpty() else self._write(make(self.current()), None, mark, sources)
+            if not touched.isEmpty():
+                self._write(make(self.current()), None, mark, sources)
+            return
         # a row per part at most
         chosen = [r["part"] for r in touched.select(self._part().alias("part")).distinct().collect()]
-        if not chosen:
-            return self.current()
-        kept = {part: folder for part, folder in state.parts.items() if part not in chosen}
-        return self._write(make(self._rows(state, chosen)), kept, mark, sources)
+        if chosen:
+            kept = {part: folder for part, folder in state.parts.items() if part not in chosen}
+            self._write(make(self._rows(state, chosen)), kept, mark, sources)
 
-    def _write(self, df: DataFrame, parts: Mapping[str, str] | None, mark: dt.datetime | None, sources: Mapping[str, int] | None) -> DataFrame:
+    def _write(self, df: DataFrame, parts: Mapping[str, str] | None, mark: dt.datetime | None, sources: Mapping[str, int] | None) -> None:
         v = (self.version() or 0) + 1
         folder = f"v={v:06d}-{uuid.uuid4().hex[:8]}"
         if parts is None:
@@ -198,4 +211,3 @@ class VersionedTable:
         row = (v, folder, stamp, mark, state.schema, n_parts, parts, state.sources)
         self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(self._log)
         self._state = state
-        return self.current()

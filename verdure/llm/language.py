@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.llm.common import slices, text_bytes
+from verdure.llm.pieces import release_encoders
 
 UNKNOWN = "und"
 FEATURES = 4096
@@ -129,6 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     names, fields = own.columns, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         model = shared.value
         for batch in batches:
             for part in slices(batch, "text", most=COUNTED):

@@ -111,3 +111,8 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """This worker's encoder for a vocabulary file."""
     return TextEncoder(path)
+
+
+def release_encoders() -> None:
+    """Give back the memory of word tables that earlier jobs left in this worker, which Spark uses again."""
+    text_encoder.cache_clear()

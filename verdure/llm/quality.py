@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.llm.common import slices, text_bytes
+from verdure.llm.pieces import release_encoders
 from verdure.llm.words import word_hashes
 
 SHAPES = 2048
@@ -112,6 +113,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     names, fields = own.columns, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for batch in batches:
             for part in slices(batch, "text", most=PROFILED):
                 scores = shared.value.score(profiles(*text_bytes(part.column("text"))))

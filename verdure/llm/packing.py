@@ -12,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdure.llm.common import slices, stored
-from verdure.llm.pieces import text_encoder
+from verdure.llm.pieces import KNOWN_PIECES, text_encoder
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    known_pieces: int = KNOWN_PIECES,
 ) -> DataFrame:
     """Each document's tokens, with ``end_id`` after them, as pieces of at most ``capacity``.
 
     Only a longer document is cut, into full pieces; its first piece takes the
     rest. A null text counts as empty: one piece with the end token alone.
+    Each worker remembers the ids of about ``known_pieces`` words; fewer need less memory and more time.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(tokenizer_path), np.array([end_id], np.uint32)
+        encode, end = text_encoder(tokenizer_path, known_pieces), np.array([end_id], np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, bounds = encode(part.column("text").to_pylist())

@@ -24,6 +24,10 @@ SPACED = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 BARE = re.compile(rf"[^{SPACE}]+")
 
 
+#: Pieces of text whose ids a worker remembers, at some 200 bytes each.
+KNOWN_PIECES = 1_000_000
+
+
 class _Codes(dict):
     """Numbers keys in the order in which they are first looked up."""
 
@@ -35,7 +39,7 @@ class _Codes(dict):
 class PieceTable:
     """Ids of pieces seen so far. ``encode`` gives the ids of each of many pieces."""
 
-    def __init__(self, split: re.Pattern, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = 1_000_000):
+    def __init__(self, split: re.Pattern, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = KNOWN_PIECES):
         self.split, self.encode, self.limit = split.findall, encode, limit
         self._clear()
 
@@ -108,9 +112,11 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """This worker's encoder for a vocabulary file."""
-    return TextEncoder(path)
+def text_encoder(path: str, known_pieces: int = KNOWN_PIECES) -> TextEncoder:
+    """This worker's encoder for a vocabulary file, which remembers about ``known_pieces`` pieces of text."""
+    encoder = TextEncoder(path)
+    encoder.pieces.limit = known_pieces
+    return encoder
 
 
 def release_encoders() -> None:

@@ -15,6 +15,8 @@ from verdure.llm.common import stored, table
 from verdure.llm.queries import KEEP_FROM, SEQUENCE_TOKENS, vocabulary
 
 ROW = "_row_key"
+#: Words that a packing worker remembers: half the usual, since the executors' heaps have grown in the stages before.
+KNOWN_PIECES = 500_000
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a key of their own for every row, stored so that it stays the same:
@@ -56,7 +58,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences, a row per piece."""
-    pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, known_pieces=KNOWN_PIECES)
     return packing.pack(stored(pieces, "token-pieces"), SEQUENCE_TOKENS)
 
 

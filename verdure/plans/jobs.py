@@ -473,6 +473,11 @@ def product_pairs_bounded(spark: SparkSession, folder: str) -> DataFrame:
     return orders.product_pairs(Staged(spark, folder).items)
 
 
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order."""
+    return product_pairs_bounded(spark, folder).select("product_a", "product_b", "orders_together")
+
+
 def lost_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that drop out of the dimension, the fact, the demand table or the customer totals."""
     s = Staged(spark, folder)

@@ -32,7 +32,7 @@ def token_pieces(
         encode, end = text_encoder(tokenizer_path, known_pieces), np.array([end_id], np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, bounds = encode(part.column("text").to_pylist())
+                ids, bounds = encode(part.column("text"))
                 rows = []
                 for k, doc_id in enumerate(part.column("id").to_pylist()):
                     own = np.concatenate([ids[bounds[k] : bounds[k + 1]], end])

@@ -12,8 +12,10 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from verdure.llm.common import ranges
+from verdure.llm.common import ranges, text_bytes
 
 #: White space as tokenizers' patterns see it (Unicode's White_Space).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -80,33 +82,123 @@ class PieceTable:
         return self.ids[ranges(self.starts[codes], lengths)], bounds
 
 
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces that ``SPACED`` finds begin, in the UTF-8 bytes of texts with these ``bounds``."""
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    _mark(space, data, np.flatnonzero(data == 0xC2), lambda b, _: (b == 0x85) | (b == 0xA0), 2)
+    _mark(space, data, np.flatnonzero(data == 0xE1), lambda b, c: (b == 0x9A) & (c == 0x80), 3)
+    general = lambda b, c: (b == 0x80) & ((c <= 0x8A) | (c == 0xA8) | (c == 0xA9) | (c == 0xAF)) | (b == 0x81) & (c == 0x9F)
+    _mark(space, data, np.flatnonzero(data == 0xE2), general, 3)
+    _mark(space, data, np.flatnonzero(data == 0xE3), lambda b, c: (b == 0x80) & (c == 0x80), 3)
+    start = np.zeros(len(data) + 1, bool)
+    start[bounds] = True
+    change = np.flatnonzero(space[1:] != space[:-1]) + 1
+    change = change[~start[change]]
+    word = change[~space[change]]
+    start[change[space[change]]] = True
+    # the last white space before a word is a piece of its own, or the word's if it is a blank
+    last = word - 1
+    for _ in range(2):
+        last = last - ((data[last] & 0xC0) == 0x80)
+    start[last] = True
+    start[word[data[last] != 0x20]] = True
+    return np.flatnonzero(start[:-1])
+
+
+def _mark(space: np.ndarray, data: np.ndarray, at: np.ndarray, is_space: Callable, size: int) -> None:
+    """Mark the characters of ``size`` bytes that begin ``at`` and whose further bytes are those of white space."""
+    at = at[at + size <= len(data)]
+    at = at[is_space(data[at + 1], data[at + size - 1])]
+    for k in range(size):
+        space[at + k] = True
+
+
+class ByteTable:
+    """Ids of the pieces seen so far, found by a hash of their bytes and compared byte by byte.
+
+    Texts with a piece whose hash belongs to another one are reported, so that they can be encoded otherwise.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = KNOWN_PIECES):
+        self.encode, self.limit = encode, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.codes = _Codes()
+        self.data, self.ids = np.zeros(0, np.uint8), np.zeros(0, np.uint32)
+        self.places, self.starts = np.zeros(1, np.int64), np.zeros(1, np.int64)  # bounds in data and ids
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Add pieces, which get the next codes."""
+        raw, ends = data.tobytes(), starts + sizes
+        fresh = self.encode([raw[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist())])
+        counts = np.fromiter(map(len, fresh), np.int64, len(fresh))
+        ids = np.fromiter((i for own in fresh for i in own), np.uint32, int(counts.sum()))
+        self.data = np.concatenate([self.data, data[ranges(starts, sizes)]])
+        self.ids = np.concatenate([self.ids, ids])
+        self.places = np.concatenate([self.places, self.places[-1] + np.cumsum(sizes)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, one text after another, the bounds of each text in them, and the texts whose ids are not right."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64), np.zeros(0, np.int64)
+        if len(self.codes) > self.limit or len(self.data) > 32 * self.limit:
+            self._clear()
+        starts = piece_starts(data, bounds)
+        sizes = np.diff(np.append(starts, len(data)))
+        hashes, first, which = np.unique(_hashes(data, starts, sizes), return_index=True, return_inverse=True)
+        known = len(self.codes)
+        codes = np.fromiter(map(self.codes.__getitem__, hashes.tolist()), np.int64, len(hashes))
+        new = first[codes >= known]  # in the order of their codes
+        if len(new):
+            self._learn(data, starts[new], sizes[new])
+        codes = codes[which]
+        same = np.diff(self.places)[codes] == sizes
+        shift = np.where(same, self.places[codes] - starts, -starts)  # of unequal sizes, any bytes will do
+        at = np.minimum(np.arange(len(data)) + np.repeat(shift, sizes), len(self.data) - 1)
+        same &= np.logical_and.reduceat(self.data[at] == data, starts)
+        counts = np.diff(self.starts)[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        wrong = np.unique(np.searchsorted(bounds, starts[~same], "right") - 1)
+        return self.ids[ranges(self.starts[codes], counts)], ends[np.searchsorted(starts, bounds)], wrong
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit polynomial hashes of consecutive pieces, from the right."""
+    with np.errstate(over="ignore"):
+        place = np.repeat(starts + sizes, sizes) - np.arange(len(data))
+        powers = np.multiply.accumulate(np.full(int(sizes.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
+        return np.add.reduceat((data + np.uint64(1)) * powers[place], starts)
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizers library does with the vocabulary at
     ``path``, without adding special tokens, truncation or padding."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        self.pieces = PieceTable(SPACED if keeps_space else BARE, self._library)
+        self.pieces = ByteTable(self._library, known_pieces)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers and the bounds of each text in them; null counts as empty."""
-        texts = [t or "" for t in texts]
+        data, offsets = text_bytes(texts)
+        ids, bounds, wrong = self.pieces(data[offsets[0] : offsets[-1]], offsets - offsets[0])
         # a special token's own string splits the text around it, so such texts are encoded whole
-        whole = {i: t for i, t in enumerate(texts) if any(s in t for s in self.special)}
-        ids, bounds = self.pieces([("" if i in whole else t) for i, t in enumerate(texts)] if whole else texts)
-        if not whole:
+        special = [pc.match_substring(texts, s).fill_null(False).to_numpy(zero_copy_only=False) for s in self.special]
+        whole = np.union1d(wrong, np.flatnonzero(np.any(special, 0)) if special else []).astype(np.int64)
+        if not len(whole):
             return ids, bounds
         parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        for i, own in zip(whole, self._library(list(whole.values()))):
+        for i, own in zip(whole.tolist(), self._library(texts.take(pa.array(whole)).to_pylist())):
             parts[i] = np.array(own, np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
@@ -114,9 +206,7 @@ class TextEncoder:
 @lru_cache(maxsize=2)
 def text_encoder(path: str, known_pieces: int = KNOWN_PIECES) -> TextEncoder:
     """This worker's encoder for a vocabulary file, which remembers about ``known_pieces`` pieces of text."""
-    encoder = TextEncoder(path)
-    encoder.pieces.limit = known_pieces
-    return encoder
+    return TextEncoder(path, known_pieces)
 
 
 def release_encoders() -> None:

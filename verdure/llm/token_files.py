@@ -120,7 +120,7 @@ def write_token_files(
         for batch in batches:
             for part in slices(batch, "text"):
                 writer = writer or TokenFileWriter(path)
-                ids, bounds = encode(part.column("text").to_pylist())
+                ids, bounds = encode(part.column("text"))
                 for k, doc_id in enumerate(part.column("id").fill_null(int(NO_ID)).to_pylist()):
                     writer.add(doc_id, np.concatenate([ids[bounds[k] : bounds[k + 1]], end]))
         if writer:

@@ -30,7 +30,8 @@ PER_CELL = 1.5  #: most shingles a cell gets on average
 LEAST_CELLS = 64  #: of a sketch, so that small sets fill enough of them
 COUNTER_BITS = 20  #: cells are counted in 2 to the power of this many counters
 COUNTER_PARTS = 64  #: the counters are added up in so many parts
-BLOCK = 50_000  #: members of a cell that are compared at once
+BLOCK = 20_000  #: members of a cell that are compared at once
+SKETCH_BITS = 8  #: least bits of a sketch per shingle; with many, hardly any two shingles meet in one
 
 
 class ParitySketches:
@@ -119,8 +120,8 @@ def cell_rarity(counts: DataFrame) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle, XORed into one to two times as many."""
-    size = max(64, 1 << int(len(shingles) - 1).bit_length())
+    """A bit for each shingle, XORed into ``SKETCH_BITS`` to twice as many times their number."""
+    size = max(64, SKETCH_BITS << int(len(shingles) - 1).bit_length())
     odd = np.bincount((mix(shingles) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -180,7 +181,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
 
-    fields = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "need": pa.int64(), "set_id": pa.int64(), "bits": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+    fields = {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "need": pa.int64(), "set_id": pa.int64(), "part": pa.int32(), "counts": pa.binary()}
 
     def rows(n: int, **columns) -> dict:
         return {name: columns[name] if name in columns else pa.nulls(n, kind) for name, kind in fields.items()}
@@ -190,17 +191,16 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
         found, of, need = sketches.cells(shingles, sizes)
         counts = np.bincount(_counter(found[_fresh(ids, state)[of]]), minlength=1 << COUNTER_BITS)
         state["counts"] = state.get("counts", 0) + counts
-        bits = [bit_sketch(s) if len(s) else None for s in np.split(shingles, np.cumsum(sizes)[:-1])]
         return rows(
             len(sizes), doc_id=part.column("doc_id"), text_hash=part.column("text_hash"), n_shingles=pa.array(sizes), need=pa.array(need),
-            set_id=pa.array(ids), bits=pa.array(bits, pa.binary()),
+            set_id=pa.array(ids),
         )
 
     def count(state):
         parts = np.minimum(state["counts"], 2**32 - 1).astype(np.uint32).reshape(COUNTER_PARTS, -1)
         return rows(COUNTER_PARTS, part=pa.array(np.arange(COUNTER_PARTS, dtype=np.int32)), counts=pa.array([p.tobytes() for p in parts], pa.binary()))
 
-    schema = "doc_id long, text_hash long, n_shingles long, need long, set_id long, bits binary, part int, counts binary"
+    schema = "doc_id long, text_hash long, n_shingles long, need long, set_id long, part int, counts binary"
     described = stored(_map_sets(docs, width, describe, schema, ("doc_id", "text_hash"), count), "shingle-sets")
     rarity = cell_rarity(described.where("part is not null").select("part", "counts"))
     described = described.where("part is null").drop("part", "counts")
@@ -212,26 +212,31 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
         return {"key": pa.array(found[keep].view(np.int64)), "set_id": pa.array(ids[of[keep]])}
 
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("size"), F.first("need").alias("need"), F.first("bits").alias("bits")
+        F.min(F.struct("text_hash", "doc_id")).alias("text"), F.first("n_shingles").alias("size"), F.first("need").alias("need")
     )
     cells = _map_sets(docs, width, keys, "key long, set_id long").repartition("key").sortWithinPartitions("key", "set_id")
     shared = stored(cells.mapInArrow(_shared_cells, "key long, set_id long"), "shared-cells")
 
     # a set that shares fewer cells than any similar pair must has no links
     likely = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("cells")).join(sets, "set_id").where("cells >= need").drop("cells", "need")
-    likely = stored(likely, "similar-sets")
+    likely = stored(likely.select("set_id", "size", "text.*"), "similar-sets")
     shared = _telling_cells(shared, likely)
-    wanted = likely.select("text_hash").distinct()
-    texts = docs.select("text", "text_hash").join(wanted, "text_hash", "left_semi")
 
     def members(shingles, sizes, part, state):
-        whole = [s.tobytes() for s in np.split(shingles, np.cumsum(sizes)[:-1])]
-        return {"set_id": pa.array(_signature(shingles, sizes)), "shingles": pa.array(whole, pa.binary())}
-
-    contents = stored(_map_sets(texts, width, members, "set_id long, shingles binary").dropDuplicates(["set_id"]), "set-contents")
+        whole = np.split(shingles, np.cumsum(sizes)[:-1])
+        return {
+            "set_id": pa.array(_signature(shingles, sizes)), "size": pa.array(sizes),
+            "bits": pa.array([bit_sketch(s) for s in whole], pa.binary()), "shingles": pa.array([s.tobytes() for s in whole], pa.binary()),
+        }
+
+    # one document's text stands for all with the same set
+    chosen = likely.select("text_hash", F.col("doc_id").alias("chosen"))
+    texts = docs.join(chosen, (docs["text_hash"] == chosen["text_hash"]) & docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
+    found = _map_sets(texts, width, members, "set_id long, size long, bits binary, shingles binary")
+    described_sets = stored(found.dropDuplicates(["set_id"]), "set-contents")
+    contents, brief = described_sets.select("set_id", "shingles"), described_sets.select("set_id", "size", "bits")
 
     near = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-6
-    brief = likely.select("set_id", "size", "bits")
     hubs = brief.toDF("hub", "other_size", "other_bits")
     spokes = shared.where("set_id <> hub").select("set_id", "hub").distinct().join(brief, "set_id").join(hubs, "hub").where(near)
     spokes = spokes.mapInArrow(_possible(sketches), "a long, b long")
@@ -241,7 +246,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     # Sets that share a cell but are in different groups yet: each is first
     # compared with the one that looks nearest, which joins most groups; then all others are.
     for nearest in (True, False):
-        pairs = _open_pairs(shared, likely, groups, sketches, nearest)
+        pairs = _open_pairs(shared, brief, groups, sketches, nearest)
         links = links.unionByName(_verified(pairs.select("a", "b").distinct(), contents, similarity))
         groups = connected_components(links)
         shared = shared.join(pairs.select("key").distinct(), "key", "left_semi")  # other cells have no possible link
@@ -267,15 +272,14 @@ def _telling_cells(shared: DataFrame, likely: DataFrame) -> DataFrame:
     return stored(members.join(chosen, "key"), "telling-cells")
 
 
-def _open_pairs(shared: DataFrame, likely: DataFrame, groups: DataFrame, sketches: ParitySketches, nearest: bool) -> DataFrame:
+def _open_pairs(shared: DataFrame, brief: DataFrame, groups: DataFrame, sketches: ParitySketches, nearest: bool) -> DataFrame:
     """Possible links between sets of different groups that share a cell; cells with many sets are compared in blocks."""
-    members = shared.select("key", "set_id").join(likely.select("set_id"), "set_id", "left_semi")
-    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    members = shared.select("key", "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     members = members.select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
     cells = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     cells = cells.where("low <> high").select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    rows = members.join(cells, "key").join(likely.select("set_id", "size", "bits"), "set_id").withColumn("mine", mine)
+    rows = members.join(cells, "key").join(brief, "set_id").withColumn("mine", mine)
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "component", "size", "bits")
     dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "size")

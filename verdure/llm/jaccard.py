@@ -31,7 +31,7 @@ LEAST_CELLS = 64  #: of a sketch, so that small sets fill enough of them
 COUNTER_BITS = 20  #: cells are counted in 2 to the power of this many counters
 COUNTER_PARTS = 64  #: the counters are added up in so many parts
 BLOCK = 20_000  #: members of a cell that are compared at once
-SKETCH_BITS = 8  #: least bits of a sketch per shingle; with many, hardly any two shingles meet in one
+SKETCH_BITS = 4  #: least bits of a sketch per shingle; with many, hardly any two shingles meet in one
 
 
 class ParitySketches:
@@ -387,7 +387,10 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets are similar, by their shingles."""
+    """The pairs whose sets are similar, by their shingles.
+
+    Each side's shingles are fetched by itself and meet under the pair, so a set in many pairs loads no single task.
+    """
     percent = round(100 * similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -400,5 +403,6 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataF
             keep = np.array(keep, bool)
             yield pa.RecordBatch.from_arrays([pa.array(batch.column(c).to_numpy()[keep]) for c in ("a", "b")], ["a", "b"])
 
-    both = pairs.join(contents.toDF("a", "own"), "a").join(contents.toDF("b", "others"), "b")
+    pairs = stored(pairs, "candidates")  # a table's size is known, so that few pairs are broadcast instead of moving all sets
+    both = pairs.join(contents.toDF("a", "own"), "a").join(pairs.join(contents.toDF("b", "others"), "b"), ["a", "b"])
     return stored(both.select("a", "b", "own", "others").mapInArrow(run, "a long, b long"), "links")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from verdure.functions import utc_wall_clock
 from verdure.operators.history import merge_snapshots
-from verdure.plans import analytics, checks, core, derive, households, learning, marts, orders, refresh, replay, staging, weather
+from verdure.plans import (
+    analytics, checks, core, derive, erasure, households, learning, marts, orders, recommend, refresh, replay, staging, weather,
+)
 from verdure.plans import warehouse as wh
 from verdure.plans.inputs import Staged
 from verdure.session import new_run_folder
@@ -527,3 +529,25 @@ def monthly_business_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly orders, revenue, units against budget, buyers and sessions."""
     s = Staged(spark, folder)
     return analytics.monthly_business_report(s.orders, s.items, s.events, s.budget)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to recommend to each customer in the middle of 2023, and whether they bought them afterwards."""
+    s = Staged(spark, folder)
+    return recommend.product_recommendations(_stored(spark, recommend.purchases(s.orders, s.items), "purchases"))
+
+
+def erase_deleted_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write change logs and histories without the personal data of deleted customers; returns the register of what was erased.
+
+    ``location`` must be a new folder. It gets ``users.parquet`` and ``addresses.parquet``, the ``users_history`` and ``addresses_history`` made
+    from them, and ``erasure_register``. The given tables and older histories still hold the data: drop them once these are in use.
+    """
+    s, root = Staged(spark, folder), location or new_run_folder(spark, "erasure")
+    found = erasure.erasure_register(s.raw("users"), s.raw("addresses"), s.raw("shop_orders"))
+    register = read_table(spark, write_table(found, f"{root}/erasure_register", mode="errorifexists"))
+    for name, check in (("users", "updated_at"), ("addresses", "_fivetran_synced")):
+        cleaned = erasure.without_personal_data(s.raw(name), register, name)
+        write_table(cleaned, f"{root}/{name}.parquet", mode="errorifexists")
+        _history(spark, root, name, erasure.KEYS[name], check, f"{root}/{name}_history")
+    return register

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -24,6 +25,7 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body button canvas caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
     "h6 head header hr html label legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead title tr ul".split()
 )
+BLOCK = "(block)"  #: stands for any of them
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not page text. Formulas, drawings and fallback text are.
 RAW_TAGS = frozenset("iframe script style template textarea".split())
@@ -42,9 +44,30 @@ _NAME = re.compile(r"[a-z]+")
 MAIN, OTHER = "data-main", "data-other"  #: marks of labelled pages
 
 
+class Path:
+    """Structural features of the elements around a block, as a link to the elements further out.
+
+    Equal paths of a page are one object. Blocks share their links, so deeply nested pages stay cheap.
+    """
+
+    __slots__ = ("outer", "features", "fresh", "inner")
+
+    def __init__(self, outer: Path | None = None, features: tuple[str, ...] = (), fresh: tuple[str, ...] = ()):
+        self.outer, self.features = outer, features
+        self.fresh = fresh  #: features that no element further out has
+        self.inner: dict[tuple[str, ...], Path] = {}
+
+    def all(self) -> Iterator[str]:
+        """Every feature once."""
+        path: Path | None = self
+        while path is not None:
+            yield from path.fresh
+            path = path.outer
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]  #: structural features of the elements around the block, outermost first
+    path: Path
     text: str
     linked: int  #: characters inside links
     main: bool  #: label, from the marks
@@ -54,7 +77,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
     """A page's blocks in order. Character references are decoded, white space is one blank. Broken markup is read as far as it goes."""
     page = page or ""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []  # tag, features, whether main text by the marks
+    stack: list[tuple[str, Path, bool]] = []  # tag, path to it, whether main text by the marks
+    top = Path()
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open; any block-level tag: BLOCK
+    around: Counter[str] = Counter()  # features of the open elements
     parts: list[str] = []
     linked = 0
 
@@ -62,7 +88,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            blocks.append(Block(tuple(f for _, features, _ in stack for f in features), text, linked, bool(stack) and stack[-1][2]))
+            blocks.append(Block(stack[-1][1] if stack else top, text, linked, bool(stack) and stack[-1][2]))
         parts.clear()
         linked = 0
 
@@ -70,18 +96,22 @@ def leaf_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         if piece:
             parts.append(piece)
-            if any(tag == "a" for tag, _, _ in stack):
+            if places["a"]:
                 linked += len(piece)
 
     def close(tags: Iterable[str], within: Iterable[str] = ()) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in tags:
-                if any(tag in BLOCK_TAGS for tag, _, _ in stack[i:]):
-                    flush()
-                del stack[i:]
-                return
-            if stack[i][0] in within:
-                return
+        """Close the innermost of ``tags`` and all inside it, unless one of ``within`` lies further in."""
+        start, limit = (max((places[tag][-1] for tag in some if places[tag]), default=-1) for some in (tags, within))
+        if start < 0 or start < limit:
+            return
+        if places[BLOCK] and places[BLOCK][-1] >= start:
+            flush()
+        while len(stack) > start:
+            tag, path, _ = stack.pop()
+            places[tag].pop()
+            if tag in BLOCK_TAGS:
+                places[BLOCK].pop()
+                around.subtract(path.features)
 
     at = 0
     while found := _MARKUP.search(page, at):
@@ -93,7 +123,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if tag in APART:
             parts.append(" ")
         if found[1]:
-            close((tag,), () if tag in BLOCK_TAGS else BLOCK_TAGS)
+            close((tag,), () if tag in BLOCK_TAGS else (BLOCK,))
             continue
         if tag in RAW_TAGS and not found[3].endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -109,7 +139,16 @@ def leaf_blocks(page: str | None) -> list[Block]:
             marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(found[3])} if "=" in found[3] else {}
             named = {w for key in ("class", "id", "role", "aria-label") for w in _NAME.findall(marks.get(key, "").lower())}
             main = (bool(stack) and stack[-1][2] or MAIN in marks) and OTHER not in marks
-            stack.append((tag, (f"<{tag}", *sorted(named)) if tag in BLOCK_TAGS else (), main))
+            path = stack[-1][1] if stack else top
+            places[tag].append(len(stack))
+            if tag in BLOCK_TAGS:
+                places[BLOCK].append(len(stack))
+                features = (f"<{tag}", *sorted(named))
+                if features not in path.inner:
+                    path.inner[features] = Path(path, features, tuple(f for f in features if not around[f]))
+                path = path.inner[features]
+                around.update(features)
+            stack.append((tag, path, main))
     text(page[at:])
     flush()
     return blocks
@@ -118,10 +157,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
 def _looks(block: Block, before: Block | None) -> list[str]:
     """Features of a block's text and of the change from the block before."""
     size = len(block.text)
-    looks = ["any", f"size {min(size.bit_length(), 10)}", f"links {4 * min(block.linked, size) // size}", f"in {block.path[-1] if block.path else ''}"]
+    looks = ["any", f"size {min(size.bit_length(), 10)}", f"links {4 * min(block.linked, size) // size}", f"in {block.path.features[-1] if block.path.features else ''}"]
     if block.text[-1] in ".!?…»\"":
         looks.append("sentence")
-    if before is not None and before.path == block.path:
+    if before is not None and before.path is block.path:
         looks.append("goes on")
     return looks
 
@@ -134,10 +173,15 @@ class MainTextModel:
     steps: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
 
     def emissions(self, blocks: list[Block]) -> np.ndarray:
-        weigh, known, out = self.weights.get, {}, []
+        weigh, out = self.weights.get, []
+        known: dict[Path | None, float] = {None: 0.0}
         for before, block in zip([None, *blocks], blocks):
-            if block.path not in known:
-                known[block.path] = sum(weigh(f, 0.0) for f in set(block.path))
+            path, new = block.path, []
+            while path not in known:
+                new.append(path)
+                path = path.outer
+            for path in reversed(new):
+                known[path] = known[path.outer] + sum(weigh(f, 0.0) for f in path.fresh)
             out.append(known[block.path] + sum(weigh(f, 0.0) for f in _looks(block, before)))
         return np.array(out)
 
@@ -170,7 +214,7 @@ def learn_main_text(pages: Iterable[str], rounds: int = 12, rate: float = 0.3, d
     data, index = [], {}
     for page in pages:
         if blocks := leaf_blocks(page):
-            features = [{*b.path, *_looks(b, before)} for before, b in zip([None, *blocks], blocks)]
+            features = [{*b.path.all(), *_looks(b, before)} for before, b in zip([None, *blocks], blocks)]
             rows = [np.array([index.setdefault(f, len(index)) for f in sorted(own)]) for own in features]
             data.append((np.concatenate(rows), np.repeat(np.arange(len(rows)), list(map(len, rows))), np.array([b.main for b in blocks], int)))
     weights, squares = np.zeros(len(index)), np.full(len(index), 1e-6)

@@ -84,16 +84,17 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str = "lang", per_language: int = 2000) -> LanguageModel:
-    """Learn from ``usable`` rows with a language and letters: for each language at most
-    ``per_language`` texts, chosen by a hash of the text. Raises ValueError if there are none."""
+    """Learn from ``usable`` rows with a language and a text: for each language about ``per_language``
+    different texts at most, chosen by a hash of the text. Copies count once. Raises ValueError if there are none."""
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"), usable.alias("use"))
-    rows = rows.where("use AND lang IS NOT NULL AND text IS NOT NULL")
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = rows.where("use AND lang IS NOT NULL AND text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not totals:
         raise ValueError("no labelled text to learn languages from")
     # hashes are uniform, so a threshold per language picks about as many rows as are wanted
     share = F.create_map(*[x for lang, n in totals.items() for x in (F.lit(lang), F.lit(min(1.0, per_language / n)))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).select("text", "lang")
+    chosen = rows.where(F.pmod("hash", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    chosen = chosen.groupBy("lang", "hash").agg(F.any_value("text").alias("text")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

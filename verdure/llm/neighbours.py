@@ -13,18 +13,21 @@ vectors to equal length.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from verdure.llm.common import stored
 
 PART_VECTORS = 50_000  #: vectors of a table that one task compares
+BANDS = 6  #: bands of lengths that are searched apart; the last holds all shorter vectors
 
 
 def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
@@ -98,9 +101,9 @@ def nearest_neighbours(
     """For each query the ``count`` vectors with the largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller id. A vector with the query's own id is no candidate.
-    Vectors that are null, zero, or hold nulls or non-finite numbers take no part,
-    nor do those whose length is not the most frequent one. Queries that find
-    fewer than ``count`` vectors are compared with all. ``settings`` are those of :class:`CellHash`.
+    Vectors that are null, zero, or hold nulls or non-finite numbers take no part. Vectors with different numbers of
+    dimensions are searched apart. Queries that find fewer than ``count`` vectors are compared with all.
+    ``settings`` are those of :class:`CellHash`.
     """
     usable = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
 
@@ -108,23 +111,52 @@ def nearest_neighbours(
         return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id IS NOT NULL AND vector IS NOT NULL").where(usable)
 
     vectors, queries = clean(vectors), clean(queries)
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    lengths = vectors.groupBy(F.size("vector").alias("dimensions")).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.max(squares)).alias("longest"))
-    common = lengths.orderBy(F.desc("n"), F.desc("dimensions")).first()
-    if common is None:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    # lengths within a factor of two; those of unit vectors lie in the middle of a band
+    band = F.coalesce(F.floor(F.log2(length) + 0.5), F.lit(-2000)).cast("int")
+    groups = vectors.groupBy(F.size("vector").alias("dimensions"), band.alias("band")).agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest"))
+    groups = groups.orderBy("dimensions", F.desc("band")).collect()
+    if not groups:
         return queries.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
-    right_size = F.size("vector") == common["dimensions"]
-    vectors, queries = vectors.where(right_size), queries.where(right_size)
     # of equal vectors only the first ids can be among the nearest
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     candidates = vectors.withColumn("_nth", first).where(F.col("_nth") <= count + 1).drop("_nth")
-    hashing = CellHash(common["dimensions"], common["longest"] * (1 + 1e-9), **settings)
-    parts = -(-common["n"] // PART_VECTORS)
-    found = stored(_search(candidates, queries, hashing, parts, count), "neighbours")
-    few = queries.join(found.groupBy("query_id").count().where(F.col("count") >= count), queries["id"] == F.col("query_id"), "left_anti")
+    if len(groups) == 1:
+        return _nearest(candidates, queries, groups, count, settings)
+    candidates = stored(candidates.withColumn("band", band), "vectors")
+    found = []
+    for dimensions, own in itertools.groupby(groups, lambda g: g["dimensions"]):
+        same = F.size("vector") == dimensions
+        found.append(_nearest(candidates.where(same), queries.where(same), list(own), count, settings))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest(candidates: DataFrame, queries: DataFrame, groups: list[Row], count: int, settings: dict[str, float]) -> DataFrame:
+    """Search vectors of one number of dimensions, each band of similar lengths with cells of its own size.
+
+    Among vectors of very different lengths, the short ones would all look equally far away.
+    """
+    found = []
+    for i, group in enumerate(groups[:BANDS]):
+        rest = groups[i:] if i == BANDS - 1 else [group]
+        hashing = CellHash(group["dimensions"], (group["longest"] or 1.0) * (1 + 1e-9), **settings)
+        inside = candidates
+        if len(groups) > 1:
+            inside = candidates.where(F.col("band").between(rest[-1]["band"], group["band"])).drop("band")
+        found.append(_search(inside, queries, hashing, -(-sum(g["n"] for g in rest) // PART_VECTORS), count))
+    best = stored(found[0] if len(found) == 1 else _ranked(reduce(DataFrame.unionByName, found), count), "neighbours")
+    few = queries.join(best.groupBy("query_id").count().where(F.col("count") >= count), queries["id"] == F.col("query_id"), "left_anti")
     if not few.isEmpty():
-        found = found.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(_search(candidates, few, None, parts, count))
-    return found
+        parts = -(-sum(g["n"] for g in groups) // PART_VECTORS)
+        everything = _search(candidates.select("id", "vector"), few, None, parts, count)
+        best = best.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(everything)
+    return best
+
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    """The best ``count`` vectors of each query."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def _search(candidates: DataFrame, queries: DataFrame, hashing: CellHash | None, parts: int, count: int) -> DataFrame:
@@ -171,8 +203,7 @@ def _search(candidates: DataFrame, queries: DataFrame, hashing: CellHash | None,
     both = queries.mapInArrow(visit, schema).unionByName(candidates.mapInArrow(place, schema))
     dealt = both.repartitionByRange(tables * parts, "part").sortWithinPartitions("part", "kind", "cell")
     best = dealt.mapInArrow(_compare(count), "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return _ranked(best, count)
 
 
 class _Best:

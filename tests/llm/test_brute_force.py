@@ -10,7 +10,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from verdure.llm import exact_dedup, html, labelled_pages, language, neighbours
+from verdure.llm import exact_dedup, html, labelled_pages, language, neighbours, packing
 
 
 def test_labels_are_the_best_of_all_labellings():
@@ -85,3 +85,48 @@ def test_a_language_is_learned_from_its_different_texts(spark):
     fresh = spark.createDataFrame([(text(lang), lang) for lang in words for _ in range(20)], "text string, lang string")
     assert language.identify_languages(fresh, model).where("lang_pred <> lang").isEmpty()
     assert model.names == ["x", "y"]
+
+
+def _fewest_bins(lengths, capacity):
+    """The fewest bins, by trying each item in every bin."""
+    best = len(lengths)
+
+    def place(i, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if i == len(lengths):
+            best = len(free)
+            return
+        for room in {f for f in free if f >= lengths[i]}:
+            at = free.index(room)
+            place(i + 1, [*free[:at], room - lengths[i], *free[at + 1 :]])
+        place(i + 1, [*free, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_bound_never_exceeds_the_fewest_bins_and_best_fit_is_close():
+    rng = random.Random(8)
+    for _ in range(200):
+        lengths = sorted(rng.choices(range(1, 21), k=rng.randint(1, 8)), reverse=True)
+        fewest = _fewest_bins(lengths, 20)
+        assert packing.lower_bound(np.bincount(lengths, minlength=21)) <= fewest
+        assert fewest <= packing.best_fit_decreasing(np.array(lengths), 20)[2] <= fewest + 1
+
+
+def test_partitions_exchange_pieces_until_few_bins_are_left(spark):
+    rng = random.Random(9)
+    lengths = [rng.choice([31, 33, 47, 17, 5, 64]) for _ in range(3000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    rows = packing.pack(pieces, 64, group_size=60).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(3000))
+    bins: dict[int, list[tuple[int, int]]] = {}
+    for r in rows:
+        bins.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for own in bins.values():
+        own.sort()
+        assert own[0][0] == 0 and own[-1][0] + own[-1][1] <= 64 and all(a + n == b for (a, n), (b, _) in zip(own, own[1:]))
+    alone = packing.best_fit_decreasing(np.array(lengths), 64)[2]  # all in one partition
+    assert len(bins) <= 1.005 * alone, (len(bins), alone)

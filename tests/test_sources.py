@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from verdure.operators.incremental import upsert
-from verdure.sources import csv
+from verdure.sources import csv, store
 from verdure.sources.store import VersionedTable
 
 SCHEMA = "k string, e string, n string, t string, d double, ts timestamp, ntz timestamp_ntz"
@@ -69,3 +69,24 @@ def test_an_update_writes_only_the_parts_of_its_keys(spark, scratch):
     everything = spark.range(5000)
     assert t.update(everything, lambda stored: stored.limit(0)).count() == 0
     assert VersionedTable(spark, t.root, ["id"]).current().columns == ["id", "v"]
+
+
+
+def test_rows_dealt_by_key_are_written_without_another_shuffle(spark, scratch):
+    rows = spark.range(0, 400).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    table = store.VersionedTable(spark, f"{scratch}/dealt", ["k"], parts=4, gather=False)
+    # each of the 8 tasks has rows of one part
+    assert len(table.commit(rows.repartition(8, "k")).inputFiles()) == 8
+    changed = rows.where("k < 10").withColumn("v", F.lit(2))
+    merged = table.update(changed, lambda stored: upsert(stored, changed, ["k"]))
+    assert merged.count() == 400 and merged.where("v = 2").count() == 10
+
+
+def test_tables_split_by_an_earlier_hash_keep_it(spark, scratch, monkeypatch):
+    rows = spark.range(0, 100).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    monkeypatch.setattr(store, "HASH", None)
+    store.VersionedTable(spark, f"{scratch}/old", ["k"]).commit(rows)
+    monkeypatch.undo()
+    changed = rows.where("k = '7'").withColumn("v", F.lit(2))
+    merged = store.VersionedTable(spark, f"{scratch}/old", ["k"]).update(changed, lambda stored: upsert(stored, changed, ["k"]))
+    assert merged.count() == 100 and merged.where("k = '7'").collect() == [("7", 2)]

@@ -37,11 +37,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """Replace target rows whose key appears in ``batch`` and add the rest.
 
     Fails before anything is written if the batch's columns differ from the
-    target's. Only the batch's keys are shuffled against the target.
+    target's. The keys that both have are found first, from the keys alone: mostly they are
+    few, so that the target's rows need no shuffle.
     """
     require_same_columns(target, batch)
     keys = list(keys)
-    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
+    replaced = batch.select(*keys).join(target.select(*keys), keys, "left_semi").distinct()
+    kept = target.join(replaced, keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 

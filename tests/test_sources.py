@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from verdure.operators.incremental import upsert
 from verdure.sources import csv, store
 from verdure.sources.store import VersionedTable
+from verdure.sources.tables import split_rows
 
 SCHEMA = "k string, e string, n string, t string, d double, ts timestamp, ntz timestamp_ntz"
 
@@ -71,6 +72,11 @@ def test_an_update_writes_only_the_parts_of_its_keys(spark, scratch):
     assert VersionedTable(spark, t.root, ["id"]).current().columns == ["id", "v"]
 
 
+def test_split_rows_gives_each_value_its_rows_in_order(spark, scratch):
+    rows = spark.createDataFrame([("a", 2), ("b", 1), (None, 2), ("c", None)], "k string, n int")
+    parts = split_rows(rows, F.col("n"), f"{scratch}/parts")
+    assert [(value, sorted(map(tuple, part.collect()), key=str)) for value, part in parts] == [("1", [("b", 1)]), ("2", [("a", 2), (None, 2)])]
+
 
 def test_rows_dealt_by_key_are_written_without_another_shuffle(spark, scratch):
     rows = spark.range(0, 400).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))

@@ -55,3 +55,11 @@ def test_top_viewed_products_are_the_most_viewed(spark, mid_dir):
     counts = sorted((r["n"] for r in views.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).collect()), reverse=True)
     assert len(top) == min(20, len(counts))
     assert sorted((r["views_est"] for r in top), reverse=True) == counts[: len(top)]
+
+
+def test_products_with_few_sessions_have_small_exact_sketches(spark):
+    views = spark.range(0, 20_000).select(
+        (F.col("id") % 20).cast("string").alias("product_id"), F.col("id").cast("string").alias("session_id"), F.lit("page_view").alias("event_type")
+    )
+    # a sketch of full size estimates a thousand sessions some five off; the list that it starts as is exact
+    assert {r["sessions_est"] for r in analytics.approx_distinct_sessions_per_product(views).collect()} == {1000}

@@ -137,3 +137,14 @@ def test_order_totals_drop_empty_promo(spark):
                                                           address_id="a1", _fivetran_synced=ts("2021-01-01 00:00:00"))]))
     row = core.user_order_totals(orders, promos, users).collect()[0]
     assert row["total_orders_by_user"] == 2 and row["user_total_discount_usd"] == Decimal("8.00")
+
+
+def test_session_summary_reads_events_once(spark, scratch):
+    at = dt.datetime(2021, 1, 1, 10)
+    # made-up sessions: one shared by two users, one of an unknown user
+    rows = [("s", "u", at, "page_view"), ("s", "v", at + dt.timedelta(minutes=5), "checkout"), ("t", "w", at, "page_view")]
+    spark.createDataFrame(rows, "session_id string, user_id string, created_at_utc timestamp_ntz, event_type string").write.parquet(f"{scratch}/events")
+    users = spark.createDataFrame([("u", "A", "a@example.com"), ("v", "B", "b@example.com")], "user_id string, first_name string, email string")
+    got = marts.session_summary(spark.read.parquet(f"{scratch}/events"), users)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted((r["user_id"], r["session_length_minutes"], r["page_view_events"]) for r in got.collect()) == [("u", 5, 1), ("v", 5, 0)]

@@ -61,3 +61,8 @@ def test_matrix_entries_are_the_words_counts(spark, bits):
         for doc, start, end in zip(shard["docs"], [0, *shard["ends"]], shard["ends"]):
             found[doc["doc_id"]] = {words[t]: n for t, n in zip(shard["terms"][start:end], shard["counts"][start:end])}
     assert found == {0: {"a": 1, "b": 2}, 1: {}, 2: {"c": 1}, 3: {"a": 1, "A": 1}}
+
+
+def test_a_shard_holds_little_text(spark):
+    docs = spark.createDataFrame([(i, "some words " * 50_000) for i in range(8)], "doc_id long, text string").coalesce(1)
+    assert [len(r["docs"]) for r in term_matrix(docs).shards.select("docs").collect()] == [3, 3, 2]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from verdure.llm.common import slices
 
-SHARD_BYTES = 8 << 20  #: text of one shard, but for a longer text, which has its own
+SHARD_BYTES = 2 << 20  #: text of one shard, small for the sake of a task's memory; but for a longer text, which has its own
 
 
 @dataclass

@@ -42,3 +42,13 @@ def test_ids_equal_the_library(name, known, monkeypatch):
             ids, bounds = encode(pa.array(part, pa.string()))
             own = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
             assert own == encode._library([t or "" for t in part])
+
+
+def test_new_words_go_to_the_library_many_at_a_time(monkeypatch):
+    encode, sent = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    library = encode._library
+    monkeypatch.setattr(encode, "_library", lambda texts: sent.extend(texts) or library(texts))
+    text = " ".join(f"made{i}up" for i in range(1000))
+    ids, _ = encode(pa.array([text]))
+    assert len(sent) < 50
+    assert [ids.tolist()] == library([text])

@@ -28,6 +28,8 @@ BARE = re.compile(rf"[^{SPACE}]+")
 
 #: Pieces of text whose ids a worker remembers, at some 200 bytes each.
 KNOWN_PIECES = 1_000_000
+#: New pieces that the library encodes as one text; with many more, splitting them takes longer again.
+PIECES_AT_ONCE = 64
 
 
 class _Codes(dict):
@@ -119,7 +121,8 @@ class ByteTable:
     Texts with a piece whose hash belongs to another one are reported, so that they can be encoded otherwise.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = KNOWN_PIECES):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = KNOWN_PIECES):
+        """``encode`` gives the ids of many pieces, one after another, and each one's number of ids."""
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -131,9 +134,7 @@ class ByteTable:
     def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Add pieces, which get the next codes."""
         raw, ends = data.tobytes(), starts + sizes
-        fresh = self.encode([raw[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist())])
-        counts = np.fromiter(map(len, fresh), np.int64, len(fresh))
-        ids = np.fromiter((i for own in fresh for i in own), np.uint32, int(counts.sum()))
+        ids, counts = self.encode([raw[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist())])
         self.data = np.concatenate([self.data, data[ranges(starts, sizes)]])
         self.ids = np.concatenate([self.ids, ids])
         self.places = np.concatenate([self.places, self.places[-1] + np.cumsum(sizes)])
@@ -147,9 +148,12 @@ class ByteTable:
             self._clear()
         starts = piece_starts(data, bounds)
         sizes = np.diff(np.append(starts, len(data)))
-        hashes, first, which = np.unique(_hashes(data, starts, sizes), return_index=True, return_inverse=True)
+        distinct = pa.array(_hashes(data, starts, sizes)).dictionary_encode()  # without sorting them
+        hashes, which = distinct.dictionary, distinct.indices.to_numpy()
+        first = np.zeros(len(hashes), np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]  # of equal ones, the last written stays
         known = len(self.codes)
-        codes = np.fromiter(map(self.codes.__getitem__, hashes.tolist()), np.int64, len(hashes))
+        codes = np.fromiter(map(self.codes.__getitem__, hashes.to_pylist()), np.int64, len(hashes))
         new = first[codes >= known]  # in the order of their codes
         if len(new):
             self._learn(data, starts[new], sizes[new])
@@ -172,6 +176,11 @@ def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
         return np.add.reduceat((data + np.uint64(1)) * powers[place], starts)
 
 
+def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter((i for own in found for i in own), np.uint32, int(counts.sum())), counts
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizers library does with the vocabulary at
     ``path``, without adding special tokens, truncation or padding."""
@@ -182,11 +191,37 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = ByteTable(self._library, known_pieces)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content for t in added.values()]
+        plain = [(t.content, i) for i, t in added.items() if not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+        self.separator = plain[0] if plain else None
+        self.pieces = ByteTable(self._library_pieces, known_pieces)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _library_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many short texts, one after another, and each one's number of ids.
+
+        A call costs more than a word, so many go in one text with a special token between them: it splits the
+        text, and what lies on either side is encoded as by itself.
+        """
+        if not self.separator:
+            return _joined(self._library(pieces))
+        token, token_id = self.separator
+        runs = [pieces[i : i + PIECES_AT_ONCE] for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        all_ids, all_counts = [], []
+        for run, found in zip(runs, self._library([token.join(run) for run in runs])):
+            ids = np.array(found, np.uint32)
+            ends = np.flatnonzero(ids == token_id)
+            if len(ends) == len(run) - 1:
+                counts = np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
+                ids = np.delete(ids, ends)
+            else:  # a piece holds the token's own string
+                ids, counts = _joined(self._library(run))
+            all_ids.append(ids)
+            all_counts.append(counts)
+        return np.concatenate(all_ids), np.concatenate(all_counts)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers and the bounds of each text in them; null counts as empty."""

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import slices, stored, text_bytes
+from verdure.llm.common import shuffles_removed, slices, stored, text_bytes
 from verdure.llm.components import connected_components
 from verdure.llm.words import mix, shingle_sets, sort_runs
+from verdure.session import new_run_folder
 
 PER_CELL = 1.5  #: most shingles a cell gets on average
 LEAST_CELLS = 64  #: of a sketch, so that small sets fill enough of them
@@ -233,7 +234,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     chosen = likely.select("text_hash", F.col("doc_id").alias("chosen"))
     texts = docs.join(chosen, (docs["text_hash"] == chosen["text_hash"]) & docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
     found = _map_sets(texts, width, members, "set_id long, size long, bits binary, shingles binary")
-    described_sets = stored(found.dropDuplicates(["set_id"]), "set-contents")
+    described_sets = _by_set(found)
     contents, brief = described_sets.select("set_id", "shingles"), described_sets.select("set_id", "size", "bits")
 
     near = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-6
@@ -260,6 +261,17 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     return named.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def _by_set(found: DataFrame) -> DataFrame:
+    """The sets' contents, each set once, stored in buckets by ``set_id``: the joins that follow then move the pairs, not the sets."""
+    spark = found.sparkSession
+    buckets, location = int(spark.conf.get("spark.sql.shuffle.partitions")), new_run_folder(spark, "set-contents")
+    name = "set_contents_" + location.rpartition("-")[2]
+    once = found.repartition(buckets, "set_id").dropDuplicates(["set_id"])
+    with shuffles_removed(spark):
+        once.write.bucketBy(buckets, "set_id").option("path", location).saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def _telling_cells(shared: DataFrame, likely: DataFrame) -> DataFrame:
     """Of the cells that the same likely sets share, one, with the first of these sets as ``hub``.
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from verdure.llm.common import text_bytes
-from verdure.llm.pieces import SPACED, TextEncoder, piece_starts
+from verdure.llm.packing import token_pieces
+from verdure.llm.pieces import SPACED, TextEncoder, piece_starts, text_encoder
 
 
 def _odd_texts() -> list[str | None]:
@@ -52,3 +53,15 @@ def test_new_words_go_to_the_library_many_at_a_time(monkeypatch):
     ids, _ = encode(pa.array([text]))
     assert len(sent) < 50
     assert [ids.tolist()] == library([text])
+
+
+def test_workers_keep_no_words_after_packing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('made', id, 'up text') AS text")
+    assert token_pieces(docs, path, 2048, known_pieces=5000).count() == 400
+
+    def known(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"known": [len(text_encoder(path, 5000).pieces.codes)] * batch.num_rows})
+
+    assert docs.select("doc_id").mapInArrow(known, "known long").where("known > 0").isEmpty()

@@ -25,7 +25,7 @@ def token_pieces(
 
     Only a longer document is cut, into full pieces; its first piece takes the
     rest. A null text counts as empty: one piece with the end token alone.
-    Each worker remembers the ids of about ``known_pieces`` words; fewer need less memory and more time.
+    Each task remembers the ids of about ``known_pieces`` words; fewer need less memory and more time.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,6 +42,7 @@ def token_pieces(
                     [pa.array(c, pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(zip(*rows))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        encode.forget()  # Spark keeps the worker, and deals later tasks to all that it has
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(cut, PIECE)
 

@@ -197,6 +197,10 @@ class TextEncoder:
         self.separator = plain[0] if plain else None
         self.pieces = ByteTable(self._library_pieces, known_pieces)
 
+    def forget(self) -> None:
+        """Give back the memory of the pieces seen so far."""
+        self.pieces._clear()
+
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

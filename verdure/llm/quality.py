@@ -86,6 +86,7 @@ def learn_quality(
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "_id")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for batch in batches:
             for part in slices(batch, "text", most=PROFILED):
                 made = [r.tobytes() for r in profiles(*text_bytes(part.column("text"))).astype(np.float16)]

@@ -32,6 +32,7 @@ LEAST_CELLS = 64  #: of a sketch, so that small sets fill enough of them
 COUNTER_BITS = 20  #: cells are counted in 2 to the power of this many counters
 COUNTER_PARTS = 64  #: the counters are added up in so many parts
 BLOCK = 20_000  #: members of a cell that are compared at once
+MARKS = 1 << 26  #: bits of the bitmap that marks documents, 8 MB
 SKETCH_BITS = 4  #: least bits of a sketch per shingle; with many, hardly any two shingles meet in one
 
 
@@ -231,9 +232,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
         }
 
     # one document's text stands for all with the same set
-    chosen = likely.select("text_hash", F.col("doc_id").alias("chosen"))
-    texts = docs.join(chosen, (docs["text_hash"] == chosen["text_hash"]) & docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
-    found = _map_sets(texts, width, members, "set_id long, size long, bits binary, shingles binary")
+    found = _map_sets(_marked(docs, likely), width, members, "set_id long, size long, bits binary, shingles binary")
     described_sets = _by_set(found)
     contents, brief = described_sets.select("set_id", "shingles"), described_sets.select("set_id", "size", "bits")
 
@@ -261,6 +260,19 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5,
     return named.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def _marked(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents that are in ``chosen``, by ``text_hash`` and ``doc_id``, and few others.
+
+    The chosen ones are marked in a bitmap of ``MARKS`` bits, which every task gets, so that no text is moved to find them.
+    """
+    mark = F.pmod(F.xxhash64("text_hash", "doc_id"), F.lit(MARKS)) + 1  # bitmaps count from 1
+    place = F.bitmap_bit_position("mark").cast("int")
+    bitmaps = chosen.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(F.bitmap_construct_agg(place.cast("long")).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = docs.withColumn("mark", mark).withColumn("bucket", F.bitmap_bucket_number("mark"))
+    return rows.join(F.broadcast(bitmaps), "bucket").where(F.getbit(byte, place % 8) == 1).select(docs.columns)
+
+
 def _by_set(found: DataFrame) -> DataFrame:
     """The sets' contents, each set once, stored in buckets by ``set_id``: the joins that follow then move the pairs, not the sets."""
     spark = found.sparkSession

@@ -55,6 +55,14 @@ def test_new_words_go_to_the_library_many_at_a_time(monkeypatch):
     assert [ids.tolist()] == library([text])
 
 
+def test_a_known_word_is_known_before_any_sign():
+    encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "".join(f" madeup{sign}" for sign in ["", *"!#$%&()*+,-./:;<=>?@[]^_`{|}~"])
+    ids, _ = encode(pa.array([text]))
+    assert [ids.tolist()] == encode._library([text])
+    assert sum("madeup" in piece for piece in bytes(encode.pieces.data).decode().split(" ")) == 1
+
+
 def test_workers_keep_no_words_after_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('made', id, 'up text') AS text")

@@ -19,9 +19,11 @@ from verdure.llm.common import ranges, text_bytes
 
 #: White space as tokenizers' patterns see it (Unicode's White_Space).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the space before it, or white space by itself: no token of a
-#: byte-level vocabulary crosses these bounds.
-SPACED = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: ASCII signs that end a word; an apostrophe can belong to it.
+SIGN = r"!-&(-/:-@\[-`{-~"
+#: A word with the space before it, the signs after it (and what follows them), or white space by
+#: itself: no token of a byte-level vocabulary crosses these bounds.
+SPACED = re.compile(rf" ?(?:(?![A-Za-z][{SIGN}])[^{SPACE}])*[^{SPACE}]|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words alone, for vocabularies that drop white space.
 BARE = re.compile(rf"[^{SPACE}]+")
 
@@ -84,6 +86,9 @@ class PieceTable:
         return self.ids[ranges(self.starts[codes], lengths)], bounds
 
 
+_LETTER, _SIGN = (np.array([bool(re.match(f"[{kind}]", chr(b))) for b in range(256)]) for kind in ("A-Za-z", SIGN))
+
+
 def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the pieces that ``SPACED`` finds begin, in the UTF-8 bytes of texts with these ``bounds``."""
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -104,6 +109,8 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         last = last - ((data[last] & 0xC0) == 0x80)
     start[last] = True
     start[word[data[last] != 0x20]] = True
+    # words recur more often than words with the signs that happen to follow them
+    start[1:-1] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
     return np.flatnonzero(start[:-1])
 
 

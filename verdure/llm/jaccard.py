@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import shuffles_removed, slices, stored, text_bytes
+from verdure.llm.common import frugal, shuffles_removed, slices, stored, text_bytes
 from verdure.llm.components import connected_components
 from verdure.llm.words import mix, shingle_sets, sort_runs
 from verdure.session import new_run_folder
@@ -168,7 +168,7 @@ def _map_sets(docs: DataFrame, width: int, make, schema: str, extra: tuple[str,
             columns = finish(state)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.select("text", *extra).mapInArrow(run, schema)
+    return docs.select("text", *extra).mapInArrow(frugal(run), schema)
 
 
 def similar_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import slices, text_bytes
+from verdure.llm.common import frugal, slices, text_bytes
 from verdure.llm.pieces import release_encoders
 
 UNKNOWN = "und"
@@ -107,7 +107,7 @@ def learn_languages(docs: DataFrame, usable: Column, text_col: str = "text", lan
         yield pa.RecordBatch.from_pydict({"lang": pa.array(list(sums), pa.string()), "counts": pa.array([s.tolist() for s in sums.values()], pa.list_(pa.int64()))})
 
     by_lang = {lang: np.zeros(FEATURES) for lang in sorted(totals)}
-    for lang, counts in chosen.mapInArrow(count, "lang string, counts array<bigint>").toLocalIterator():  # one row per task and language
+    for lang, counts in chosen.mapInArrow(frugal(count), "lang string, counts array<bigint>").toLocalIterator():  # one row per task and language
         by_lang[lang] += counts
     table = np.array(list(by_lang.values())) + 0.05
     return LanguageModel(list(by_lang), (table / table.sum(1, keepdims=True)).astype(np.float32))
@@ -149,4 +149,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                     [*names, *new],
                 )
 
-    return known.mapInArrow(run, f"{fields}, lang_pred string, lang_score double, languages map<string,double>")
+    return known.mapInArrow(frugal(run), f"{fields}, lang_pred string, lang_score double, languages map<string,double>")

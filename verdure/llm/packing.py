@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import slices, stored
+from verdure.llm.common import frugal, slices, stored
 from verdure.llm.pieces import KNOWN_PIECES, text_encoder
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -44,7 +44,7 @@ def token_pieces(
                 )
         encode.forget()  # Spark keeps the worker, and deals later tasks to all that it has
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(cut, PIECE)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(frugal(cut), PIECE)
 
 
 def lower_bound(counts: np.ndarray) -> int:

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import slices, text_bytes
+from verdure.llm.common import frugal, slices, text_bytes
 from verdure.llm.pieces import release_encoders
 from verdure.llm.words import word_hashes
 
 SHAPES = 2048
 PROFILED = 1000  #: texts profiled at a time; a profile takes some tens of kilobytes
+AT_ONCE = 100  #: of these, texts whose characters are looked at together
 REPEATS = 4  #: a word is compared with so many words before it
 
 #: What a byte looks like: small letter, capital, digit; every other ASCII character is itself.
@@ -34,7 +35,8 @@ def profiles(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text, the square roots of the shares of its character shapes in threes, of
     words equal to the last, next to last... word before, and of text without words."""
     n = len(bounds) - 1
-    shape = np.concatenate([_SHAPE[data[bounds[0] : bounds[-1]]], [10, 10]])
+    size = bounds[-1] - bounds[0]
+    shape = np.concatenate([_SHAPE[data[bounds[0] : bounds[-1] + 2]], [10, 10]])[: size + 2]  # the last threes reach into what follows
     code = (shape[:-2] * 128 + shape[1:-1]) * 128 + shape[2:]
     text = np.repeat(np.arange(n), np.diff(bounds))
     slots = np.bincount(text * SHAPES + (code * 2654435761 >> 11) % SHAPES, minlength=n * SHAPES).reshape(n, SHAPES)
@@ -48,6 +50,13 @@ def profiles(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.sqrt(np.hstack([slots / np.maximum(slots.sum(1, keepdims=True), 1), repeats])).astype(np.float32)
 
 
+def _profiles_of(rows: pa.RecordBatch) -> np.ndarray:
+    """Profiles of the rows' ``text``, made from few texts at a time: the work needs some hundred bytes for each of theirs."""
+    data, bounds = text_bytes(rows.column("text"))
+    data = data[: bounds[-1]]
+    return np.concatenate([profiles(data, bounds[a : a + AT_ONCE + 1]) for a in range(0, rows.num_rows, AT_ONCE)])
+
+
 @dataclass
 class QualityModel:
     mean: np.ndarray
@@ -60,7 +69,7 @@ class QualityModel:
         latent = (rows - self.mean) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def score(self, rows: np.ndarray, block: int = 1024) -> np.ndarray:
+    def score(self, rows: np.ndarray, block: int = 128) -> np.ndarray:
         """Weighted share of label 1 among the nearest labelled texts, from exact cosines."""
         latent, out = self.project(rows), np.zeros(len(rows))
         for a in range(0, len(rows), block):
@@ -89,10 +98,10 @@ def learn_quality(
         release_encoders()
         for batch in batches:
             for part in slices(batch, "text", most=PROFILED):
-                made = [r.tobytes() for r in profiles(*text_bytes(part.column("text"))).astype(np.float16)]
+                made = [r.tobytes() for r in _profiles_of(part).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([part.column("_label"), pa.array(made, pa.binary())], ["label", "profile"])
 
-    found = rows.select("text", "_label").mapInArrow(profile, "label int, profile binary").toPandas()
+    found = rows.select("text", "_label").mapInArrow(frugal(profile), "label int, profile binary").toPandas()
     if found.empty:
         raise ValueError("no labelled text to learn quality from")
     x = np.frombuffer(b"".join(found["profile"]), np.float16).reshape(len(found), -1).astype(np.float32)
@@ -117,9 +126,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
         release_encoders()
         for batch in batches:
             for part in slices(batch, "text", most=PROFILED):
-                scores = shared.value.score(profiles(*text_bytes(part.column("text"))))
+                scores = shared.value.score(_profiles_of(part))
                 yield pa.RecordBatch.from_arrays([*part.column("row").flatten(), pa.array(scores)], [*names, "quality_score"])
 
     # the columns travel in one, so that none of their names can clash
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"{fields}, quality_score double")
+    return rows.mapInArrow(frugal(run), f"{fields}, quality_score double")
